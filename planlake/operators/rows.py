@@ -1,0 +1,36 @@
+"""Row positions of a stored table without funnelling rows through one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_line_numbers(df: DataFrame, col: str = "line_no") -> DataFrame:
+    """``df`` with a 1-based row position in scan order.
+
+    Meant for a freshly read single file, whose scan partitions follow file
+    order.  Each partition counts its rows; a running sum over the (few)
+    partition counts gives each partition's offset, which is broadcast back.
+    Only one row per partition ever meets in a single task, however large the
+    table.  The source is scanned twice (count, then number).
+    """
+    tagged = df.select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+        .withColumn(
+            "_offset",
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select("_part", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    )
+    numbered = tagged.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias(col),
+    )
