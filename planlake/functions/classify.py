@@ -87,3 +87,36 @@ def value_kind(c="col_name") -> Column:
         .when(lowered.endswith("_yn"), F.lit("flag"))
         .when(lowered.endswith("_dt"), F.lit("date"))
     )
+
+
+def _like_py(name: str, pattern: str) -> bool:
+    """LIKE for the patterns above: '%' any run, '_' exactly one character."""
+    import re
+
+    rx = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+    return re.fullmatch(rx, name, flags=re.DOTALL) is not None
+
+
+def metric_py(name: str) -> str:
+    """Plain-Python statement of :func:`metric`."""
+    for p, label in METRIC_RULES:
+        if _like_py(name, p):
+            return label
+    return METRIC_DEFAULT
+
+
+def unit_py(name: str) -> str:
+    """Plain-Python statement of :func:`unit`."""
+    for p, label in UNIT_RULES:
+        if _like_py(name, p):
+            return label
+    return UNIT_DEFAULT
+
+
+def value_kind_py(name: str) -> str | None:
+    """Plain-Python statement of :func:`value_kind`."""
+    lowered = name.lower()
+    for suffix, kind in (("_amt", "amount"), ("_pct", "percent"), ("_yn", "flag"), ("_dt", "date")):
+        if lowered.endswith(suffix):
+            return kind
+    return None

@@ -57,8 +57,8 @@ def parse_date(c) -> Column:
     Impossible dates such as 2025-02-30 give NULL.
     """
     t = F.trim(as_col(c))
-    iso = F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
-    us = F.try_to_date(t, F.lit("MM/dd/yyyy"))
+    iso = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    us = F.try_to_date(t, "MM/dd/yyyy")
     return F.when(t.rlike(ISO_DATE_PATTERN), iso).when(t.rlike(US_DATE_PATTERN), us)
 
 
@@ -80,3 +80,8 @@ def clean_col_name(c) -> Column:
 def is_flag_yes(c) -> Column:
     """True for flag text meaning yes: '1', '01' or 'Y' after trimming, any case."""
     return F.upper(F.trim(as_col(c))).isin("1", "01", "Y")
+
+
+def contract_text(c) -> Column:
+    """Text before the first '_' of an id (the whole text when it has none)."""
+    return F.substring_index(as_col(c), "_", 1)

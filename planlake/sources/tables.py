@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from planlake.config import AREA_TABLE, BENEFIT_TABLES, DICTIONARY_TABLE, LANDING_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +19,24 @@ def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
     return {n: read_table(spark, folder, n) for n in names}
 
 
+def benefit_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight benefit files (the silver candidates), cells as text."""
+    return read_tables(spark, folder, BENEFIT_TABLES)
+
+
+def landing_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All nine landed files: the benefit files and the service-area list."""
+    return read_tables(spark, folder, LANDING_TABLES)
+
+
+def area_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, AREA_TABLE)
+
+
+def dictionary_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, DICTIONARY_TABLE)
+
+
 def try_table(spark: SparkSession, fq_name: str) -> DataFrame | None:
     """The catalog table, or None when it does not exist or cannot be resolved."""
     try:
@@ -31,3 +52,26 @@ def list_tables(spark: SparkSession, db: str) -> list[str]:
     if not spark.catalog.databaseExists(db):
         return []
     return sorted(t.name for t in spark.catalog.listTables(db) if not t.isTemporary)
+
+
+def with_file_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
+    """A parquet scan with each row's 1-based position in the table.
+
+    Position = rows of the table's earlier files (by path) + the row's index
+    in its own file.  Only one row per file meets in a single task (to sum
+    the earlier files' counts), so the cost does not grow with rows per file.
+    """
+    located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
+    offsets = (
+        located.groupBy("_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    )
+    numbered = located.join(F.broadcast(offsets), "_file")
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + F.col("_idx") + 1).cast("bigint").alias(col))
+
+
+def read_table_with_positions(spark: SparkSession, folder: str, name: str, col: str = "line_no") -> DataFrame:
+    """``read_table`` with each row's 1-based position (see :func:`with_file_positions`)."""
+    return with_file_positions(read_table(spark, folder, name), col)
