@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators import quality as q
+from planlake.operators.merge import fingerprint, replace_by_key
 from planlake.operators.enrich import enrich_table, lookups
 from planlake.operators.gold import GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN, PLAN_MASTER_SOURCE
 from planlake.operators.silver import ENRICHED_SUFFIX, enriched_name
@@ -101,7 +102,7 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
     entries = []
     for name, df in frames.items():
         out = enriched_name(name)
-        source, target = f"{cfg.db('bronze')}.{name}", f"{cfg.db('silver')}.{out}"
+        source, target = f"bronze.{name}", f"silver.{out}"
         try:
             bronze = df if df is not None else lake.table("bronze", name)
             enriched = enrich_table(bronze, name, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder)
@@ -146,7 +147,7 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -
     entries = []
     for name, build in GOLD_BUILDERS.items():
         part = GOLD_SOURCE_COLUMN[name]
-        target = f"{lake.cfg.db('gold')}.{name}"
+        target = f"gold.{name}"
         try:
             if silver is None:
                 raise ValueError("no enriched tables to build from")
@@ -290,3 +291,81 @@ def succeeded_tables(lake: Lake, step: str = SILVER_STEP) -> list[str]:
     """Bronze tables with a SUCCESS row for ``step`` in its latest run (a short list of names)."""
     rows = last_run(lake, step).filter(F.col("status") == "SUCCESS").select("source_file").collect()
     return sorted(r.source_file.split(".", 1)[1] for r in rows)
+
+
+# ---------------------------------------------------------------- keyed and partial re-runs
+
+SOURCE_STATE = "silver_sources"
+
+
+def replace_table(lake: Lake, layer: str, table: str, df: DataFrame) -> None:
+    """Overwrite a table with rows that may be derived from it.
+
+    The rows are written to a staging table first, so the overwrite never
+    reads the table it replaces.
+    """
+    staging = f"{table}__staging"
+    lake.overwrite(layer, staging, df)
+    lake.overwrite(layer, table, lake.table(layer, staging))
+    lake.drop(layer, staging)
+
+
+def upsert_bronze(lake: Lake, table: str, update: DataFrame, key: str = "bid_id", run_ts=None) -> DataFrame:
+    """Merge a resubmitted file into a bronze table: every resubmitted plan's rows are replaced."""
+    run_ts = run_ts or _now()
+    replace_table(lake, "bronze", table, replace_by_key(lake.table("bronze", table), update, key))
+    n = lake.table("bronze", table).count()
+    return _log(lake, [(BRONZE_STEP, table, table, "merge", "SUCCESS", n, None)], run_ts)
+
+
+def bronze_fingerprints(lake: Lake, tables) -> DataFrame:
+    """table_name, rows, hash_sum of each named bronze table."""
+    return union_all([fingerprint(lake.table("bronze", t)).select(F.lit(t).alias("table_name"), "*") for t in tables])
+
+
+def record_sources(lake: Lake, tables, run_ts=None) -> None:
+    """Remember the fingerprints of the bronze tables silver was last built from."""
+    run_ts = run_ts or _now()
+    current = bronze_fingerprints(lake, tables).withColumn("recorded", F.lit(run_ts).cast("timestamp"))
+    if lake.exists("audit", SOURCE_STATE):
+        old = lake.table("audit", SOURCE_STATE).join(current.select("table_name"), "table_name", "left_anti")
+        replace_table(lake, "audit", SOURCE_STATE, old.unionByName(current))
+    else:
+        lake.overwrite("audit", SOURCE_STATE, current)
+
+
+def changed_tables(lake: Lake) -> list[str]:
+    """Candidate bronze tables whose fingerprint differs from the one silver was built from."""
+    names = silver_candidates(lake.tables("bronze"))
+    current = bronze_fingerprints(lake, names)
+    if not lake.exists("audit", SOURCE_STATE):
+        return names
+    seen = lake.table("audit", SOURCE_STATE).select("table_name", F.col("rows").alias("_r"), F.col("hash_sum").alias("_h"))
+    diff = current.join(seen, "table_name", "left").filter(
+        F.col("_r").isNull() | (F.col("rows") != F.col("_r")) | (F.col("hash_sum") != F.col("_h"))
+    )
+    return sorted(r.table_name for r in diff.select("table_name").collect())
+
+
+def enrich_and_record(lake: Lake, dictionary: DataFrame, tables=None) -> DataFrame:
+    """:func:`enrich_bronze`, then record the fingerprints of the tables enriched successfully."""
+    log = enrich_bronze(lake, dictionary, tables)
+    done = [r.source_file.split(".", 1)[1] for r in log.filter(F.col("status") == "SUCCESS").select("source_file").collect()]
+    if done:
+        record_sources(lake, done)
+    return log
+
+
+def refresh_changed(lake: Lake, dictionary: DataFrame) -> list[str]:
+    """Re-enrich only the bronze tables that changed since the last silver run; their names."""
+    changed = changed_tables(lake)
+    if changed:
+        enrich_and_record(lake, dictionary, changed)
+    return changed
+
+
+def resume_enrich(lake: Lake, dictionary: DataFrame) -> DataFrame:
+    """Enrich the candidates without a SUCCESS row in the latest silver run's load log."""
+    names = silver_candidates(lake.tables("bronze"))
+    done = set(succeeded_tables(lake)) if lake.exists("audit", LOAD_LOG) else set()
+    return enrich_bronze(lake, dictionary, [n for n in names if n not in done])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.common import as_col
@@ -74,3 +74,68 @@ def read_tsv(spark: SparkSession, path, infer: bool = False) -> DataFrame:
     if infer:
         reader = reader.option("inferSchema", "true")
     return reader.load(path)
+
+
+def with_text_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
+    """A text-file scan with each row's 1-based data-line position in its file.
+
+    A file may be split over several tasks.  Rows of one split are read in
+    order, so a row's position is (rows of the file's earlier splits) + (its
+    offset within the split).  Only one row per split meets in a single task
+    to sum the earlier splits' counts; that small table is broadcast back.
+    """
+    located = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    splits = (
+        located.groupBy("_file", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+        .withColumn(
+            "_offset",
+            F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select("_file", "_block", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    )
+    numbered = located.join(F.broadcast(splits), ["_file", "_block"])
+    position = F.col("_offset") + F.col("_mono") - F.col("_first") + 1
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], "_file", position.cast("bigint").alias(col))
+
+
+def raw_cells(spark: SparkSession, paths) -> DataFrame:
+    """Every cell of the landed files as text: table_name, line_no, col_name, cell.
+
+    line_no counts data lines from 1 (the header is not one); cells keep their
+    surrounding spaces and quotes; an empty cell is NULL.
+    """
+    parts = []
+    for path in paths:
+        df = read_tsv(spark, path, infer=False)
+        positioned = with_text_positions(df)
+        long = positioned.unpivot(["line_no"], list(df.columns), "col_name", "cell")
+        parts.append(long.select(F.lit(table_name_of_file(path)).alias("table_name"), "line_no", "col_name", "cell"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def inferred_columns(spark: SparkSession, paths) -> DataFrame:
+    """Per landed file and column: the type Spark infers from the text, and non-NULL cells."""
+    parts = []
+    for path in paths:
+        df = read_tsv(spark, path, infer=True)
+        fields = df.schema.fields
+        counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(fields)])
+        rows = F.explode(F.array(*[
+            F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"n{i}").alias("non_null"))
+            for i, f in enumerate(fields)
+        ]))
+        parts.append(counts.select(F.lit(table_name_of_file(path)).alias("table_name"), rows.alias("r")).select("table_name", "r.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
