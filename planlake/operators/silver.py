@@ -63,21 +63,14 @@ def silver_rows(
 ) -> DataFrame | None:
     """Enriched rows of every table with ``source_table``, as the silver tables hold them.
 
-    Each table is unpivoted and joined to the two broadcast dictionary
-    lookups on its own (its file name is a literal, so the metadata join
-    key folds to the field name), then the tables are unioned: no shuffle.
+    The tables' long rows are unioned first and joined once to each of the
+    two broadcast dictionary lookups, so the plan has one join pair however
+    many tables there are, and no shuffle.
     """
-    parts = []
-    for name, df in tables.items():
-        cols = value_columns(df)
-        if keep is not None:
-            cols = [c for c in cols if keep(c)]
-        if not cols:
-            continue
-        long = unpivot_long(df, file_tag(name), only=cols)
-        enriched = enrich_long(long, lk, prefix, use_placeholder, placeholder)
-        parts.append(enriched.withColumn("source_table", F.lit(enriched_name(name))))
-    return union_all(parts) if parts else None
+    long = long_rows(tables, keep, with_source=True)
+    if long is None:
+        return None
+    return enrich_long(long, lk, prefix, use_placeholder, placeholder)
 
 
 def field_names(tables: dict[str, DataFrame], keep: Callable[[str], bool] | None = None) -> list[tuple[str, str]]:
