@@ -49,22 +49,27 @@ def plan_services_long(silver: DataFrame) -> DataFrame:
     return silver.select(*split_bid_id("bid_id"), "source_table", "col_name", "bendict_json_question", "raw_value")
 
 
+def _class(silver: DataFrame, name: str, fn):
+    """The field-class column: carried by the rows when present, else derived from col_name."""
+    return F.col(name) if name in silver.columns else fn("col_name")
+
+
 def plan_costsharing(silver: DataFrame) -> DataFrame:
     """Every silver row with coverage type, metric and unit of its field."""
     return silver.select(
         *split_bid_id("bid_id"),
         F.col("source_table").alias("service_category"),
         "col_name",
-        coverage_type("col_name").alias("coverage_type"),
-        metric("col_name").alias("metric"),
-        unit("col_name").alias("unit"),
+        _class(silver, "coverage_type", coverage_type).alias("coverage_type"),
+        _class(silver, "metric", metric).alias("metric"),
+        _class(silver, "unit", unit).alias("unit"),
         "raw_value",
     )
 
 
 def plan_limits(silver: DataFrame) -> DataFrame:
     """Silver rows whose field is a limit, as frequency limits."""
-    return silver.filter(coverage_type("col_name") == "limit").select(
+    return silver.filter(_class(silver, "coverage_type", coverage_type) == "limit").select(
         *split_bid_id("bid_id"),
         F.col("source_table").alias("service_category"),
         "col_name",

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planlake.functions.classify import coverage_type_py, metric_py, unit_py
 from planlake.operators.enrich import Lookups, enrich_long
 from planlake.operators.unpivot import union_all, unpivot_long, value_columns
 
@@ -29,15 +30,23 @@ def enriched_name(table: str) -> str:
     return f"{table}{ENRICHED_SUFFIX}"
 
 
+def field_classes(c: str) -> list[tuple[str, str]]:
+    """Coverage type, metric and unit of a field, from its name."""
+    return [("coverage_type", coverage_type_py(c)), ("metric", metric_py(c)), ("unit", unit_py(c))]
+
+
 def long_rows(
     tables: dict[str, DataFrame],
     keep: Callable[[str], bool] | None = None,
     with_source: bool = False,
+    classify: bool = False,
 ) -> DataFrame | None:
     """Unpivoted rows of every table (optionally only fields whose name passes ``keep``).
 
-    With ``with_source`` each row carries ``source_table`` = '<table>_enriched'.
-    None when no table has a kept field.
+    With ``with_source`` each row carries ``source_table`` = '<table>_enriched';
+    with ``classify`` it carries its field's coverage_type, metric and unit,
+    written as literals per field inside the reshape.  None when no table has
+    a kept field.
     """
     parts = []
     for name, df in tables.items():
@@ -46,7 +55,7 @@ def long_rows(
             cols = [c for c in cols if keep(c)]
         if not cols:
             continue
-        long = unpivot_long(df, file_tag(name), only=cols)
+        long = unpivot_long(df, file_tag(name), only=cols, tags=field_classes if classify else None)
         if with_source:
             long = long.withColumn("source_table", F.lit(enriched_name(name)))
         parts.append(long)
@@ -60,6 +69,7 @@ def silver_rows(
     use_placeholder: bool = True,
     prefix: str = "bendict_",
     placeholder: str = "novalue",
+    classify: bool = False,
 ) -> DataFrame | None:
     """Enriched rows of every table with ``source_table``, as the silver tables hold them.
 
@@ -67,7 +77,7 @@ def silver_rows(
     two broadcast dictionary lookups, so the plan has one join pair however
     many tables there are, and no shuffle.
     """
-    long = long_rows(tables, keep, with_source=True)
+    long = long_rows(tables, keep, with_source=True, classify=classify)
     if long is None:
         return None
     return enrich_long(long, lk, prefix, use_placeholder, placeholder)

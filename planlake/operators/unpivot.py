@@ -22,7 +22,7 @@ def value_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.lower() not in KEY_COLUMNS]
 
 
-def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=None) -> DataFrame:
+def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=None, tags=None) -> DataFrame:
     """One row per input row and value column: bid_id, filename, col_name, raw_value.
 
     Every value is cast to text and NULL cells are kept, so the row count is
@@ -30,8 +30,11 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
     table's landing file name), not the table's own filename column.
     ``only`` restricts the value columns (column names are a schema-bounded
     domain, so narrowing them here is the pushdown a filter on col_name after
-    the reshape cannot get).  ``method='explode'`` builds the same rows via an
-    array of structs; the default uses Spark's Expand-based unpivot.
+    the reshape cannot get).  ``tags`` maps a column name to (name, value)
+    pairs of constants that depend on the field only (e.g. its class); they
+    become extra columns written as literals per field inside the reshape,
+    so no per-row work computes them.  ``method='explode'`` builds the same
+    rows via an array of structs; the default uses Spark's Expand-based unpivot.
     """
     bid = id_column(df)
     cols = value_columns(df)
@@ -40,10 +43,15 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
         cols = [c for c in cols if c in wanted]
     if not cols:
         raise ValueError("table has no value columns to unpivot")
-    base = df.select(
-        F.col(f"`{bid}`").cast("string").alias(ID_COLUMN),
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in cols],
-    )
+    extra = [n for n, _ in tags(cols[0])] if tags else []
+
+    def value(c):
+        v = F.col(f"`{c}`").cast("string")
+        if not tags:
+            return v.alias(c)
+        return F.struct(*[F.lit(x).alias(n) for n, x in tags(c)], v.alias("raw_value")).alias(c)
+
+    base = df.select(F.col(f"`{bid}`").cast("string").alias(ID_COLUMN), *[value(c) for c in cols])
     if method == "unpivot":
         long = base.unpivot([ID_COLUMN], cols, "col_name", "raw_value")
     elif method == "explode":
@@ -51,6 +59,11 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
         long = base.select(ID_COLUMN, F.explode(kv).alias("kv")).select(ID_COLUMN, "kv.*")
     else:
         raise ValueError(f"unknown unpivot method {method!r}")
+    if tags:
+        return long.select(
+            ID_COLUMN, F.lit(file_tag).alias("filename"), "col_name", "raw_value.raw_value",
+            *[F.col(f"raw_value.{n}").alias(n) for n in extra],
+        )
     return long.select(ID_COLUMN, F.lit(file_tag).alias("filename"), "col_name", "raw_value")
 
 

@@ -31,9 +31,9 @@ from planlake.sources.tables import benefit_tables, dictionary_table
 DEFAULT_SEARCH_TERM = "prior authorization"
 
 
-def _silver(spark, folder, keep=None, tables=None) -> DataFrame:
+def _silver(spark, folder, keep=None, tables=None, classify=False) -> DataFrame:
     tables = tables if tables is not None else benefit_tables(spark, folder)
-    return silver_rows(tables, lookups(dictionary_table(spark, folder)), keep=keep)
+    return silver_rows(tables, lookups(dictionary_table(spark, folder)), keep=keep, classify=classify)
 
 
 def plan_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def services_rows(spark: SparkSession, folder: str) -> DataFrame:
 def costsharing_rows(spark: SparkSession, folder: str, keep=None, exclude=()) -> DataFrame:
     """Every silver row with coverage type, metric and unit (optionally fewer fields/tables)."""
     tables = {k: v for k, v in benefit_tables(spark, folder).items() if k not in exclude}
-    return g.plan_costsharing(_silver(spark, folder, keep=keep, tables=tables))
+    return g.plan_costsharing(_silver(spark, folder, keep=keep, tables=tables, classify=True))
 
 
 def limit_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ in one write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,21 @@ def _now() -> datetime:
     return datetime.now()
 
 
+# Output tables of one job written at the same time: independent Spark jobs
+# submitted from several driver threads share the cluster, so small tables
+# do not leave executors idle while one write finishes.
+CONCURRENT_WRITES = 4
+
+
+def _each(tasks) -> list:
+    """Run the zero-argument callables concurrently; results in input order."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(CONCURRENT_WRITES, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def _log(lake: Lake, entries: list[tuple], run_ts: datetime) -> DataFrame:
     rows = load_rows(lake.spark, entries, run_ts)
     if entries:
@@ -53,17 +69,19 @@ def ingest_landing(lake: Lake, folder: str, infer: bool = True, paths=None, run_
     Returns this run's load-log rows (also appended to the load log).
     """
     run_ts = run_ts or _now()
-    entries = []
-    for path in paths if paths is not None else landing_files(lake, folder):
+
+    def load(path):
         name = table_name_of_file(path)
         file_name = path.rstrip("/").split("/")[-1]
         try:
             lake.overwrite("bronze", name, read_tsv(lake.spark, path, infer=infer))
             n = lake.table("bronze", name).count()
-            entries.append((BRONZE_STEP, file_name, name, "overwrite", "SUCCESS", n, None))
+            return (BRONZE_STEP, file_name, name, "overwrite", "SUCCESS", n, None)
         except Exception as exc:  # one bad file must not stop the others
-            entries.append((BRONZE_STEP, file_name, name, "overwrite", "FAILED", 0, error_text(exc)))
-    return _log(lake, entries, run_ts)
+            return (BRONZE_STEP, file_name, name, "overwrite", "FAILED", 0, error_text(exc))
+
+    todo = paths if paths is not None else landing_files(lake, folder)
+    return _log(lake, _each(lambda p=p: load(p) for p in todo), run_ts)
 
 
 def load_bronze(lake: Lake, tables: dict[str, DataFrame], run_ts=None) -> DataFrame:
@@ -99,8 +117,8 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
         names = silver_candidates(lake.tables("bronze")) if tables is None else list(tables)
         frames = {n: None for n in names}
     lk = lookups(dictionary)
-    entries = []
-    for name, df in frames.items():
+
+    def enrich(name, df):
         out = enriched_name(name)
         source, target = f"bronze.{name}", f"silver.{out}"
         try:
@@ -108,10 +126,11 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
             enriched = enrich_table(bronze, name, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder)
             lake.overwrite("silver", out, enriched)
             n = lake.table("silver", out).count()
-            entries.append((SILVER_STEP, source, target, "overwrite", "SUCCESS", n, None))
+            return (SILVER_STEP, source, target, "overwrite", "SUCCESS", n, None)
         except Exception as exc:  # one bad table must not stop the others
-            entries.append((SILVER_STEP, source, target, "overwrite", "FAILED", 0, error_text(exc)))
-    return _log(lake, entries, run_ts)
+            return (SILVER_STEP, source, target, "overwrite", "FAILED", 0, error_text(exc))
+
+    return _log(lake, _each(lambda n=n, d=d: enrich(n, d) for n, d in frames.items()), run_ts)
 
 
 def silver_union(lake: Lake, sources=None) -> DataFrame | None:
@@ -144,8 +163,8 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -
     run_ts = run_ts or _now()
     spark = lake.spark
     silver = silver_union(lake, sources)
-    entries = []
-    for name, build in GOLD_BUILDERS.items():
+
+    def publish(name, build):
         part = GOLD_SOURCE_COLUMN[name]
         target = f"gold.{name}"
         try:
@@ -163,9 +182,13 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -
             else:
                 lake.overwrite("gold", name, ordered, partition_by=[part])
             n = rows.count() if action == "append" else lake.table("gold", name).count()
-            entries.append((GOLD_STEP, "silver", target, action, "SUCCESS", n, None))
+            return (GOLD_STEP, "silver", target, action, "SUCCESS", n, None)
         except Exception as exc:
-            entries.append((GOLD_STEP, "silver", target, mode, "FAILED", 0, error_text(exc)))
+            return (GOLD_STEP, "silver", target, mode, "FAILED", 0, error_text(exc))
+
+    # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
+    tasks = [lambda n=n, b=b: publish(n, b) for n, b in GOLD_BUILDERS.items()]
+    entries = [t() for t in tasks] if sources is not None else _each(tasks)
     return _log(lake, entries, run_ts)
 
 
