@@ -85,7 +85,7 @@ def costsharing_rows(spark: SparkSession, folder: str, keep=None, exclude=()) ->
 
 def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows of limit fields as frequency limits; only limit columns are unpivoted."""
-    silver = _silver(spark, folder, keep=lambda c: coverage_type_py(c) == "limit")
+    silver = _silver(spark, folder, keep=lambda c: coverage_type_py(c) == "limit", classify=True)
     return g.plan_limits(silver)
 
 
