@@ -13,7 +13,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from planlake.config import Config
-from planlake.sources.tables import list_tables
+from planlake.sources.tables import list_tables, try_table
+
+_IDS = "contract_id string, plan_number string, segment_id string, full_bid_id string"
+# The audit logs and gold tables: (layer, table, columns, partition column).
+# Gold tables are partitioned by their source table, which Spark stores last.
+FIXED_TABLES = (
+    ("audit", "load_log", "timestamp timestamp, step string, source_file string, output_table string, "
+     "action string, status string, row_count bigint, error_message string", None),
+    ("audit", "validation_log", "timestamp timestamp, layer string, table_name string, test_name string, "
+     "status string, details string", None),
+    ("gold", "plan_master", f"{_IDS}, col_name string, raw_value string, bendict_json_question string, "
+     "last_updated timestamp, source_table string", "source_table"),
+    ("gold", "plan_services_long", f"{_IDS}, col_name string, bendict_json_question string, raw_value string, "
+     "last_updated timestamp, source_table string", "source_table"),
+    ("gold", "plan_costsharing", f"{_IDS}, col_name string, coverage_type string, metric string, unit string, "
+     "raw_value string, last_updated timestamp, service_category string", "service_category"),
+    ("gold", "plan_limits", f"{_IDS}, col_name string, limit_type string, raw_value string, "
+     "last_updated timestamp, service_category string", "service_category"),
+)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,10 +65,18 @@ class Lake:
         self.cfg = cfg
 
     def ensure(self) -> None:
+        """Create the layer databases and the fixed-schema audit and gold tables, if absent."""
         for layer in self.cfg.layers:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.cfg.db(layer)}` LOCATION '{self.cfg.root}/{self.cfg.db(layer)}'"
             )
+        for layer, table, columns, partition in FIXED_TABLES:
+            part = f" PARTITIONED BY ({partition})" if partition else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({columns}) USING parquet{part}")
+
+    def try_table(self, layer: str, table: str) -> DataFrame | None:
+        """The table, or None when it does not exist or cannot be opened."""
+        return try_table(self.spark, self.name(layer, table))
 
     def name(self, layer: str, table: str) -> str:
         return f"`{self.cfg.db(layer)}`.`{table}`"

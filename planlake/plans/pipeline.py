@@ -242,8 +242,8 @@ def validate_bronze(lake: Lake, tables: dict | None = None, run_ts=None) -> Data
     """
     run_ts = run_ts or _now()
     if tables is None:
-        tables = {t: lake.table("bronze", t) for t in lake.tables("bronze")}
-    parts = [q.bronze_checks(df, t) for t, df in tables.items()]
+        tables = {t: lake.try_table("bronze", t) for t in lake.tables("bronze")}
+    parts = [q.bronze_checks(df, t) for t, df in tables.items() if df is not None]
     return _write_checks(lake, union_all(parts) if parts else None, run_ts)
 
 
@@ -256,19 +256,23 @@ def validate_silver(lake: Lake, bronze: dict | None = None, run_ts=None) -> Data
     run_ts = run_ts or _now()
     parts = []
     for t in enriched_tables(lake.tables("silver")):
+        enriched = lake.try_table("silver", t)
+        if enriched is None:  # a table that cannot be opened gets no rows
+            continue
         b = bronze_name_of(t)
         if bronze is not None:
             bronze_df = bronze.get(b)
         else:
             bronze_df = lake.table("bronze", b) if lake.exists("bronze", b) else None
-        parts.append(q.silver_checks(lake.table("silver", t), t, bronze_df, lake.cfg.prefix))
+        parts.append(q.silver_checks(enriched, t, bronze_df, lake.cfg.prefix))
     return _write_checks(lake, union_all(parts) if parts else None, run_ts)
 
 
 def validate_gold(lake: Lake, run_ts=None) -> DataFrame:
     """table_not_empty of each gold table."""
     run_ts = run_ts or _now()
-    parts = [q.table_not_empty(lake.table("gold", t), "gold", t) for t in GOLD_BUILDERS if lake.exists("gold", t)]
+    gold = {t: lake.try_table("gold", t) for t in GOLD_BUILDERS}
+    parts = [q.table_not_empty(df, "gold", t) for t, df in gold.items() if df is not None]
     return _write_checks(lake, union_all(parts) if parts else None, run_ts)
 
 

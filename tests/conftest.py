@@ -28,6 +28,11 @@ def spark(tmp_path_factory):
     yield session
 
 
+@pytest.fixture(scope="session")
+def small() -> str:
+    return str(data_dir() / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return str(data_dir() / "sf0.01")

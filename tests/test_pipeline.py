@@ -1,9 +1,7 @@
 """Side effects of the jobs: idempotent re-runs, failure isolation, append mode, partial rebuilds, landing."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from planlake.operators.gold import GOLD_BUILDERS
 from planlake.plans import pipeline as p
 from planlake.plans.audit import LOAD_LOG
@@ -11,11 +9,6 @@ from planlake.plans.lake import new_lake
 from planlake.sources.tables import benefit_tables, dictionary_table
 
 
-@pytest.fixture(scope="module")
-def small():
-    return str(data_dir() / "sf0.001")
-
-
 def gold_rows(lake, name):
     return sorted(map(str, p.gold_table(lake, name).drop("last_updated").collect()))
 
