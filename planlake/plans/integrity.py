@@ -68,13 +68,17 @@ def orphan_ids(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(headers, "bid_id", "left_anti").select("table_name", "bid_id", "row_count")
 
 
+def is_quarantined(df: DataFrame) -> F.Column:
+    """True for rows whose bid_id is NULL or not well formed as stored."""
+    return ~F.coalesce(_ids(df).rlike(VALID_BID_PATTERN), F.lit(False))
+
+
 def quarantine_rows(df: DataFrame, table: str) -> DataFrame:
     """Rows of one positioned table whose bid_id is not well formed as stored."""
     bid = _ids(df)
     normalised = normalise_bid_id(bid)
     reason = F.when(bid.isNull(), F.lit("null")).when(normalised.isNotNull(), F.lit("format")).otherwise(F.lit("incomplete"))
-    bad = ~F.coalesce(bid.rlike(VALID_BID_PATTERN), F.lit(False))
-    return df.filter(bad).select(
+    return df.filter(is_quarantined(df)).select(
         F.lit(table).alias("table_name"), "line_no", bid.alias("bid_id"), normalised.alias("normalised"), reason.alias("reason")
     )
 

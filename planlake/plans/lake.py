@@ -48,10 +48,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_lake(spark: SparkSession, name: str = "planlake") -> "Lake":
-    """A lake in a fresh namespace and folder under the shared root."""
+def new_lake(spark: SparkSession, name: str = "planlake", **options) -> "Lake":
+    """A lake in a fresh namespace and folder under the shared root (``options``: Config fields)."""
     run = uuid.uuid4().hex[:12]
-    cfg = Config(root=f"{shared_root(spark)}/{name}-{run}", namespace=f"pl_{run}_")
+    cfg = Config(root=f"{shared_root(spark)}/{name}-{run}", namespace=f"pl_{run}_", **options)
     lake = Lake(spark, cfg)
     lake.ensure()
     return lake

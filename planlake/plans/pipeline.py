@@ -21,6 +21,7 @@ from planlake.operators.gold import GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COL
 from planlake.operators.silver import ENRICHED_SUFFIX, enriched_name
 from planlake.operators.unpivot import union_all
 from planlake.plans.audit import LOAD_LOG, VALIDATION_LOG, error_text, load_rows, stamp_checks
+from planlake.plans.integrity import is_quarantined, quarantine_rows
 from planlake.plans.lake import Lake
 from planlake.plans.silver import ENRICHED_COLUMNS
 from planlake.sources.catalog import bronze_name_of, enriched_tables, silver_candidates
@@ -148,7 +149,7 @@ def gold_table(lake: Lake, name: str) -> DataFrame:
     return lake.table("gold", name).select(*GOLD_COLUMNS[name], "last_updated")
 
 
-def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -> DataFrame:
+def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, run_ts=None) -> DataFrame:
     """Publish the four gold tables from the enriched tables.
 
     mode 'overwrite' (default) replaces each table, so a re-run leaves it as
@@ -156,7 +157,8 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -
     (dynamic partition overwrite: gold tables are partitioned by their source
     column).  mode 'append' adds rows to plan_services_long, plan_costsharing
     and plan_limits on each run and overwrites plan_master; appended columns
-    the table lacks are merged in.  Returns this run's load-log rows.
+    the table lacks are merged in.  ``tables`` publishes only some of the
+    four.  Returns this run's load-log rows.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown gold mode {mode!r}")
@@ -187,7 +189,8 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, run_ts=None) -
             return (GOLD_STEP, "silver", target, mode, "FAILED", 0, error_text(exc))
 
     # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
-    tasks = [lambda n=n, b=b: publish(n, b) for n, b in GOLD_BUILDERS.items()]
+    chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
+    tasks = [lambda n=n, b=b: publish(n, b) for n, b in chosen.items()]
     entries = [t() for t in tasks] if sources is not None else _each(tasks)
     return _log(lake, entries, run_ts)
 
@@ -396,3 +399,19 @@ def resume_enrich(lake: Lake, dictionary: DataFrame) -> DataFrame:
     names = silver_candidates(lake.tables("bronze"))
     done = set(succeeded_tables(lake)) if lake.exists("audit", LOAD_LOG) else set()
     return enrich_bronze(lake, dictionary, [n for n in names if n not in done])
+
+
+QUARANTINE_TABLE = "bid_id_quarantine"
+
+
+def load_with_quarantine(lake: Lake, positioned: dict[str, DataFrame], run_ts=None) -> DataFrame:
+    """Load tables (each with a ``line_no`` column) to bronze, malformed-id rows kept apart.
+
+    Each bronze table receives its rows with a well-formed bid_id; all other
+    rows go, with table_name, line_no, bid_id, normalised id and reason, to
+    one quarantine table.  Returns this run's load-log rows.
+    """
+    run_ts = run_ts or _now()
+    lake.overwrite("bronze", QUARANTINE_TABLE, union_all([quarantine_rows(df, t) for t, df in positioned.items()]))
+    valid = {t: df.filter(~is_quarantined(df)).drop("line_no") for t, df in positioned.items()}
+    return load_bronze(lake, valid, run_ts)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planlake.plans import pipeline as p
 from planlake.plans.lake import Lake, new_lake
-from planlake.sources.tables import benefit_tables, dictionary_table, landing_tables
+from planlake.config import LANDING_TABLES, SECTION_A
+from planlake.sources.tables import benefit_tables, dictionary_table, landing_tables, read_table_with_positions
 
 
-def enriched_lake(spark: SparkSession, folder: str) -> Lake:
+def enriched_lake(spark: SparkSession, folder: str, use_placeholder: bool = True) -> Lake:
     """A lake holding the enriched tables of the folder's benefit files."""
-    lake = new_lake(spark)
+    lake = new_lake(spark, use_placeholder=use_placeholder)
     p.enrich_bronze(lake, dictionary_table(spark, folder), tables=benefit_tables(spark, folder))
     return lake
 
@@ -49,3 +50,53 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     lake = enriched_lake(spark, folder)
     p.build_gold(lake)
     return p.validate_gold(lake)
+
+
+def silver_enrich_without_placeholder(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched tables with absent values left NULL; return their rows."""
+    return p.enriched_union(enriched_lake(spark, folder, use_placeholder=False))
+
+
+def _published(spark: SparkSession, folder: str, name: str, sources=None) -> DataFrame:
+    lake = enriched_lake(spark, folder) if sources is None else _lake_of(spark, folder, sources)
+    p.build_gold(lake, tables=[name])
+    return p.gold_table(lake, name).drop("last_updated")
+
+
+def _lake_of(spark, folder, sources) -> Lake:
+    lake = new_lake(spark)
+    tables = benefit_tables(spark, folder)
+    p.enrich_bronze(lake, dictionary_table(spark, folder), tables={t: tables[t] for t in sources})
+    return lake
+
+
+def gold_plan_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich section A, publish plan_master (with its run time), return its rows."""
+    return _published(spark, folder, "plan_master", sources=[SECTION_A])
+
+
+def gold_plan_services_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every benefit file, publish plan_services_long, return its rows."""
+    return _published(spark, folder, "plan_services_long")
+
+
+def gold_plan_costsharing(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every benefit file, publish plan_costsharing, return its rows."""
+    return _published(spark, folder, "plan_costsharing")
+
+
+def gold_plan_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every benefit file, publish plan_limits, return its rows."""
+    return _published(spark, folder, "plan_limits")
+
+
+def bid_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the nine landed tables to bronze with malformed-id rows split into a quarantine table.
+
+    Valid rows go to each bronze table; quarantined rows, with their line
+    position, reason and recoverable id, go to bronze.bid_id_quarantine,
+    which is returned.
+    """
+    lake = new_lake(spark)
+    p.load_with_quarantine(lake, {t: read_table_with_positions(spark, folder, t) for t in LANDING_TABLES})
+    return lake.table("bronze", p.QUARANTINE_TABLE)
