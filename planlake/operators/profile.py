@@ -1,12 +1,10 @@
-"""Field profiles and dictionary coverage reports."""
+"""Field profiles of silver rows and the header/dictionary comparison."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions.values import canon
-from planlake.operators.dictionary import dict_enum
 
 # Relative standard deviation of the HyperLogLog++ sketch; the largest error
 # stays well inside 5% at this setting.
@@ -47,33 +45,6 @@ def profile_silver_approx(silver: DataFrame, rsd: float = APPROX_RSD) -> DataFra
     )
 
 
-def dictionary_coverage(long: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per (table, value column): has_metadata, has_codes, long_rows, non_null_cells.
-
-    ``long`` is the unpivot with a ``source_table`` column (bronze table name).
-    The per-field counts are aggregated first, so the joins see one row per
-    field, against two broadcast dictionary summaries.
-    """
-    fields = long.groupBy("source_table", "filename", "col_name").agg(
-        F.count(F.lit(1)).alias("long_rows"),
-        F.count("raw_value").alias("non_null_cells"),
-    )
-    meta_keys = dictionary.select(F.lower("file").alias("_f"), F.col("name").alias("_n")).distinct()
-    code_keys = dictionary.filter(F.col("codes").isNotNull()).select(F.col("name").alias("_c")).distinct()
-    with_meta = fields.join(
-        F.broadcast(meta_keys), (F.lower(fields["filename"]) == F.col("_f")) & (fields["col_name"] == F.col("_n")), "left"
-    )
-    with_codes = with_meta.join(F.broadcast(code_keys), with_meta["col_name"] == F.col("_c"), "left")
-    return with_codes.select(
-        F.col("source_table").alias("table_name"),
-        "col_name",
-        F.col("_n").isNotNull().alias("has_metadata"),
-        F.col("_c").isNotNull().alias("has_codes"),
-        "long_rows",
-        "non_null_cells",
-    )
-
-
 def header_drift(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Names in a table's header or in its dictionary entries, with where each occurs.
 
@@ -97,36 +68,3 @@ def header_drift(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.coalesce("in_file", F.lit(False)).alias("in_file"),
         F.coalesce("in_dictionary", F.lit(False)).alias("in_dictionary"),
     )
-
-
-def enum_fanout(long: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Keys (filename, col_name, canon value) whose code join multiplies rows.
-
-    entries = dictionary rows matching (name, canon code) over all files,
-    distinct_meanings = distinct non-NULL meanings among them; only keys with
-    two or more entries.  The long side is counted per key before the join, so
-    the join sees one row per key, not one per cell.
-    """
-    entries = (
-        dict_enum(dictionary)
-        .filter(F.col("code_canon").isNotNull())
-        .groupBy("name", "code_canon")
-        .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("code_values").alias("distinct_meanings"))
-        .filter("entries >= 2")
-    )
-    keys = long.groupBy("filename", "col_name", canon(F.col("raw_value")).alias("value_canon")).agg(
-        F.count(F.lit(1)).alias("long_rows")
-    )
-    joined = keys.join(
-        F.broadcast(entries),
-        (keys["col_name"] == entries["name"]) & (keys["value_canon"] == entries["code_canon"]),
-    )
-    return joined.select(
-        "filename",
-        "col_name",
-        "value_canon",
-        "long_rows",
-        (F.col("long_rows") * F.col("entries")).alias("joined_rows"),
-        "entries",
-        "distinct_meanings",
-    )

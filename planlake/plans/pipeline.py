@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from planlake.operators import quality as q
 from planlake.operators.merge import fingerprint, replace_by_key
 from planlake.operators.enrich import enrich_table, lookups
-from planlake.operators.gold import GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN, PLAN_MASTER_SOURCE
-from planlake.operators.silver import ENRICHED_SUFFIX, enriched_name
+from planlake.operators.gold import GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN
+from planlake.operators.silver import enriched_name
 from planlake.operators.unpivot import union_all
 from planlake.plans.audit import LOAD_LOG, VALIDATION_LOG, error_text, load_rows, stamp_checks
 from planlake.plans.integrity import is_quarantined, quarantine_rows

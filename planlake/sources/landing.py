@@ -82,7 +82,8 @@ def with_text_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
     A file may be split over several tasks.  Rows of one split are read in
     order, so a row's position is (rows of the file's earlier splits) + (its
     offset within the split).  Only one row per split meets in a single task
-    to sum the earlier splits' counts; that small table is broadcast back.
+    to sum the earlier splits' counts; the planner broadcasts that per-split
+    table when it is small.
     """
     located = df.select(
         "*",
@@ -99,7 +100,7 @@ def with_text_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
         )
         .select("_file", "_block", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     )
-    numbered = located.join(F.broadcast(splits), ["_file", "_block"])
+    numbered = located.join(splits, ["_file", "_block"])
     position = F.col("_offset") + F.col("_mono") - F.col("_first") + 1
     return numbered.select(*[F.col(f"`{c}`") for c in df.columns], "_file", position.cast("bigint").alias(col))
 

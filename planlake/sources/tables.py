@@ -59,7 +59,8 @@ def with_file_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
 
     Position = rows of the table's earlier files (by path) + the row's index
     in its own file.  Only one row per file meets in a single task (to sum
-    the earlier files' counts), so the cost does not grow with rows per file.
+    the earlier files' counts), so the cost does not grow with rows per file;
+    the planner broadcasts that per-file table when it is small.
     """
     located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_idx"))
     offsets = (
@@ -68,7 +69,7 @@ def with_file_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
         .withColumn("_offset", F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
         .select("_file", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     )
-    numbered = located.join(F.broadcast(offsets), "_file")
+    numbered = located.join(offsets, "_file")
     return numbered.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + F.col("_idx") + 1).cast("bigint").alias(col))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from planlake.operators.enrich import enrich_table, lookups
 from planlake.plans.silver import ENRICHED_COLUMNS

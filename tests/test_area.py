@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from planlake.operators.area import top_k_per_group
 from planlake.operators.merge import replace_by_key
