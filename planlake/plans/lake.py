@@ -8,6 +8,7 @@ same plan reads.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,16 @@ FIXED_TABLES = (
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data: ``spark.checkpoint.dir``.
 
-    Raises when the session names none, rather than falling back to a
-    machine-local folder.
+    On a cluster it must be set; there is no fallback to a machine-local
+    folder.  A session with a local master (one machine, where local disk is
+    what every task sees) gets a fresh folder when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running the pipeline")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="planlake-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running the pipeline")
     return root.rstrip("/")
 
 
