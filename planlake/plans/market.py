@@ -182,7 +182,7 @@ def copay_by_plan_type(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("_b")
         .agg(F.min("_t").alias("plan_type_code"))
     )
-    typed = cells.join(types, cells["full_bid_id"] == types["_b"], "left")
+    typed = cells.join(types, cells["full_bid_id"] == types["_b"], "left")  # one type row per plan
     return typed.groupBy("service_category", "plan_type_code").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_distinct("full_bid_id").alias("plans"),
@@ -203,3 +203,54 @@ def copay_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return cells.groupBy("service_category", "col_name").agg(F.count(F.lit(1)).alias("n"), pct.alias("p")).select(
         "service_category", "col_name", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90")
     )
+
+
+def _plan_types(spark: SparkSession, folder: str, trimmed: bool = False) -> DataFrame:
+    """Per section A bid_id: the smallest canonical plan type among its rows (NULL types ignored)."""
+    bid = F.trim("bid_id") if trimmed else F.col("bid_id")
+    return (
+        read_table(spark, folder, SECTION_A)
+        .select(bid.alias("_b"), canon(F.col("pbp_a_plan_type")).alias("_t"))
+        .filter(F.col("_b").isNotNull() & F.col("_t").isNotNull())
+        .groupBy("_b")
+        .agg(F.min("_t").alias("plan_type_code"))
+    )
+
+
+def moop_by_plan_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-pocket maximum across plans of each plan type: plans, min, mean, max.
+
+    Plans are section D's plans with a parsed maximum; a plan's type comes
+    from its section A rows (same bid_id as stored); plans without one form
+    the NULL group.  Both sides are one row per plan before the join.
+    """
+    costs = plan_cost_summary(spark, folder).filter(F.col("moop").isNotNull())
+    typed = costs.join(_plan_types(spark, folder), costs["bid_id"] == F.col("_b"), "left")
+    return typed.groupBy("plan_type_code").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.min("moop").alias("min_moop"),
+        F.avg("moop").cast("double").alias("avg_moop"),
+        F.max("moop").alias("max_moop"),
+    )
+
+
+def county_snp_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county: plans offered and special-needs plans among them.
+
+    A plan is special-needs when some section A row with the same trimmed
+    bid_id has canon(pbp_a_snp_yn) '01' or 'Y'.  Works on distinct (county,
+    plan) pairs, so the hot county is spread by plan before counting.
+    """
+    snp = (
+        read_table(spark, folder, SECTION_A)
+        .select(F.trim("bid_id").alias("_b"), canon(F.col("pbp_a_snp_yn")).isin("01", "Y").alias("_snp"))
+        .filter(F.col("_b").isNotNull())
+        .groupBy("_b")
+        .agg(F.max("_snp").alias("_snp"))
+    )
+    pairs = a.county_plans(_area(spark, folder))
+    flagged = pairs.join(snp, pairs["bid_id"] == snp["_b"], "left")
+    return flagged.groupBy("state", "county_code").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_if(F.coalesce("_snp", F.lit(False))).alias("snp_plans"),
+    )
