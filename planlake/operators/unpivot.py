@@ -17,6 +17,16 @@ def id_column(df: DataFrame) -> str:
     raise ValueError(f"table has no {ID_COLUMN} column (columns: {df.columns[:10]})")
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def value_columns(df: DataFrame) -> list[str]:
     """Every column but bid_id and filename (any case), in header order."""
     return [c for c in df.columns if c.lower() not in KEY_COLUMNS]
@@ -46,12 +56,15 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
     extra = [n for n, _ in tags(cols[0])] if tags else []
 
     def value(c):
-        v = F.col(f"`{c}`").cast("string")
+        v = f"CAST({quote(c)} AS STRING)"
         if not tags:
-            return v.alias(c)
-        return F.struct(*[F.lit(x).alias(n) for n, x in tags(c)], v.alias("raw_value")).alias(c)
+            return f"{v} AS {quote(c)}"
+        fields = ", ".join(f"'{n}', {sql_text(x)}" for n, x in tags(c))
+        return f"named_struct({fields}, 'raw_value', {v}) AS {quote(c)}"
 
-    base = df.select(F.col(f"`{bid}`").cast("string").alias(ID_COLUMN), *[value(c) for c in cols])
+    # One expression list for the whole projection: a single call builds it,
+    # however many columns the table has.
+    base = df.selectExpr(f"CAST({quote(bid)} AS STRING) AS {ID_COLUMN}", *[value(c) for c in cols])
     if method == "unpivot":
         long = base.unpivot([ID_COLUMN], cols, "col_name", "raw_value")
     elif method == "explode":
