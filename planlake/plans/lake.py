@@ -88,7 +88,7 @@ class Lake:
         return self.spark.table(self.name(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.cfg.db(layer))
+        return self.spark.catalog.tableExists(self.name(layer, table))
 
     def tables(self, layer: str) -> list[str]:
         return list_tables(self.spark, self.cfg.db(layer))
