@@ -191,24 +191,37 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
     # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
     chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
     tasks = [lambda n=n, b=b: publish(n, b) for n, b in chosen.items()]
-    entries = [t() for t in tasks] if sources is not None else _each(tasks)
+    with _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", CONCURRENT_FILE_WRITERS):
+        entries = [t() for t in tasks] if sources is not None else _each(tasks)
     return _log(lake, entries, run_ts)
 
 
-class _dynamic_overwrite:
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
-
-    KEY = "spark.sql.sources.partitionOverwriteMode"
+class _session_setting:
+    """Within the block, the session setting ``key`` has ``value``; the old value returns after."""
 
-    def __init__(self, spark):
-        self.spark = spark
+    def __init__(self, spark, key: str, value: str):
+        self.spark, self.key, self.value = spark, key, value
 
     def __enter__(self):
-        self.old = self.spark.conf.get(self.KEY)
-        self.spark.conf.set(self.KEY, "dynamic")
+        self.old = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, self.value)
 
     def __exit__(self, *exc):
-        self.spark.conf.set(self.KEY, self.old)
+        if self.old is None:
+            self.spark.conf.unset(self.key)
+        else:
+            self.spark.conf.set(self.key, self.old)
+
+
+def _dynamic_overwrite(spark):
+    """Within the block, an overwriting insert replaces only the partitions it writes."""
+    return _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+# Open file writers per write task.  Silver splits each come from one source
+# table, so a gold write task meets one partition value and needs no sort of
+# its rows; a task that meets more values than this sorts the rest.
+CONCURRENT_FILE_WRITERS = "16"
 
 
 def _append_merging(lake: Lake, name: str, rows: DataFrame, part: str) -> None:
