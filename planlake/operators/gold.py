@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from planlake.functions.classify import coverage_type, metric, unit
 from planlake.functions.ids import ID_COLUMNS, split_bid_id
 from planlake.functions.values import amount, clean_col_name
+from planlake.operators.joins import bounded_broadcast
 
 PLAN_MASTER_SOURCE = "pbp_section_a_enriched"
 
@@ -49,6 +50,37 @@ def plan_services_long(silver: DataFrame) -> DataFrame:
     return silver.select(*split_bid_id("bid_id"), "source_table", "col_name", "bendict_json_question", "raw_value")
 
 
+# Gold tables whose rows carry the classes of their field.
+CLASSIFIED = ("plan_costsharing", "plan_limits")
+
+
+def field_classes(silver: DataFrame) -> DataFrame:
+    """coverage_type, metric and unit of each distinct field name (``_field``) of ``silver``.
+
+    Field names are a schema-bounded domain, so the classifiers run once per
+    name instead of once per row; the names come from a scan of the col_name
+    column alone, reduced map-side.
+    """
+    names = silver.select(F.col("col_name").alias("_field")).distinct()
+    return names.select(
+        "_field",
+        coverage_type("_field").alias("coverage_type"),
+        metric("_field").alias("metric"),
+        unit("_field").alias("unit"),
+    )
+
+
+def with_field_classes(silver: DataFrame, classes: DataFrame) -> DataFrame:
+    """Silver rows with the class columns of their field, joined from ``classes``.
+
+    The join is null-safe, so a row without a field name gets the classes of
+    NULL, as the per-row classifiers give it; ``classes`` is broadcast after
+    its size check.
+    """
+    side = bounded_broadcast(classes)
+    return silver.join(side, silver["col_name"].eqNullSafe(side["_field"]), "left").drop("_field")
+
+
 def _class(silver: DataFrame, name: str, fn):
     """The field-class column: carried by the rows when present, else derived from col_name."""
     return F.col(name) if name in silver.columns else fn("col_name")

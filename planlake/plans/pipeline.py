@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from planlake.operators import quality as q
 from planlake.operators.merge import fingerprint, replace_by_key
 from planlake.operators.enrich import enrich_table, lookups
-from planlake.operators.gold import GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN
+from planlake.operators.gold import CLASSIFIED, GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN, field_classes, with_field_classes
 from planlake.operators.silver import enriched_name
 from planlake.operators.unpivot import union_all
 from planlake.plans.audit import LOAD_LOG, VALIDATION_LOG, error_text, load_rows, stamp_checks
@@ -165,6 +165,15 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
     run_ts = run_ts or _now()
     spark = lake.spark
     silver = silver_union(lake, sources)
+    chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
+    classified = silver
+    if silver is not None and any(n in CLASSIFIED for n in chosen):
+        try:
+            # The field classes are computed once, stored in the checkpoint folder
+            # and shared by every table that needs them.
+            classified = with_field_classes(silver, field_classes(silver).checkpoint())
+        except Exception:
+            classified = silver  # the builders classify per row; their own entries log any failure
 
     def publish(name, build):
         part = GOLD_SOURCE_COLUMN[name]
@@ -172,7 +181,7 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
         try:
             if silver is None:
                 raise ValueError("no enriched tables to build from")
-            rows = build(silver).withColumn("last_updated", F.lit(run_ts).cast("timestamp"))
+            rows = build(classified if name in CLASSIFIED else silver).withColumn("last_updated", F.lit(run_ts).cast("timestamp"))
             ordered = rows.select(*[c for c in rows.columns if c != part], part)
             action = "overwrite"
             if mode == "append" and name != "plan_master" and lake.exists("gold", name):
@@ -189,7 +198,6 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
             return (GOLD_STEP, "silver", target, mode, "FAILED", 0, error_text(exc))
 
     # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
-    chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
     tasks = [lambda n=n, b=b: publish(n, b) for n, b in chosen.items()]
     with _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", CONCURRENT_FILE_WRITERS):
         entries = [t() for t in tasks] if sources is not None else _each(tasks)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from planlake.operators.enrich import enrich_table, lookups
-from planlake.operators.gold import plan_costsharing
+from planlake.operators.gold import field_classes, plan_costsharing, plan_limits, with_field_classes
 from planlake.operators.silver import silver_rows
 
 DICT_SCHEMA = "file string, name string, title string, field_title string, json_question string, codes string, code_values string"
@@ -68,3 +68,22 @@ def test_unpivot_and_explode_give_the_same_rows(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
         value_cols = [c for c in df.columns if c.lower() not in ("bid_id", "filename")]
         assert a.count() == df.count() * len(value_cols)
+
+
+def test_classes_joined_by_field_equal_per_row_classes(spark):
+    # Made-up silver rows: repeated field names, a NULL field name, mixed case.
+    rows = [
+        ("H0001_001_0", "pbp_b7_copay_amt_min", "10", "pbp_b7_enriched"),
+        ("H0002_001_0", "pbp_b7_copay_amt_min", None, "pbp_b7_enriched"),
+        ("H0001_001_0", "PBP_B16_COINS_PCT_MAX", "20", "pbp_b16_enriched"),
+        ("H0001_001_0", "pbp_b16_maxenr_per_yn", "1", "pbp_b16_enriched"),
+        ("H0003_002_1", None, "x", "pbp_b16_enriched"),
+        ("H0003_002_1", "pbp_b16_limit_days", "3", "pbp_b16_enriched"),
+    ]
+    silver = spark.createDataFrame(rows, "bid_id string, col_name string, raw_value string, source_table string")
+    joined = with_field_classes(silver, field_classes(silver))
+    assert joined.count() == silver.count()
+    assert plan_limits(joined).count() == 1
+    for build in (plan_costsharing, plan_limits):
+        per_row = sorted(map(str, build(silver).collect()))
+        assert sorted(map(str, build(joined).collect())) == per_row
