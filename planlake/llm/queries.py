@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm import line_spread, ngram_join, quality_rules
+from planlake.llm import decontaminate, line_spread, ngram_join, quality_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,18 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.col("size").cast("long").alias("n_shingles"), F.col("component").alias("component_id")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words stand in benchmark passages, and a digest of the items they are from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.contamination(docs, _table(spark, folder, "benchmark"))
+    leak = F.col("leak")
+    return found.select(
+        "doc_id",
+        leak["n_words"].cast("long").alias("n_words"),
+        leak["n_hit"].cast("long").alias("n_hit"),
+        F.size(leak["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(leak["items"], ","), 256).alias("items_sha256"),
+        (leak["n_hit"] > 0).alias("contaminated"),
+    )
