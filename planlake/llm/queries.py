@@ -6,10 +6,14 @@ Every function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm import decontaminate, line_spread, ngram_join, quality_rules
+from planlake.llm import decontaminate, line_spread, ngram_join, packing, quality_rules, tokens
+
+SEQUENCE_TOKENS = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +57,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(leak["items"], ","), 256).alias("items_sha256"),
         (leak["n_hit"] > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces, each with its place in training sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces of docs (doc_id, text) with a checksum of their ids and their place in a sequence."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
+    summed = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(summed, SEQUENCE_TOKENS)
