@@ -11,9 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm import decontaminate, line_spread, ngram_join, packing, quality_rules, tokens
+from planlake.llm import decontaminate, line_spread, ngram_join, packing, quality_rules, tokens, url_templates
 
 SEQUENCE_TOKENS = 2048
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +77,10 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     pieces = tokens.token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
     summed = pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(summed, SEQUENCE_TOKENS)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host and path of its URL, the rule that fits, and whether the URL is allowed or blocked."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    found = url_templates.judge_urls(pages, URL_RULES)
+    return found.select("page_id", *[f"url_check.{c}" for c in ("host", "path", "rule", "verdict", "template", "blocked_share")])
