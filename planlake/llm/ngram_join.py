@@ -35,7 +35,7 @@ THRESHOLD = 75
 FREQUENT_SHARE = 1e-3
 FREQUENT_DOCS = 1000
 #: Shingles per part, and per task in the search for links.
-PART_SIZE = 4_000_000
+PART_SIZE = 2_000_000
 #: Shingles of more nodes than 2 ** RARE_RANK are indexed as combinations.
 RARE_RANK = 4
 
@@ -47,7 +47,7 @@ def _shingles(text: bytes) -> np.ndarray:
     return shingle_set(word_hashes(text.lower()), SHINGLE)
 
 
-def _node(tokens: np.ndarray) -> int:
+def set_key(tokens: np.ndarray) -> int:
     """One id for equal sets."""
     if not len(tokens):
         return 0
@@ -72,7 +72,7 @@ def _summaries(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for text in utf8_texts(batch.column(1)):
             tokens = _shingles(text)
             sizes.append(len(tokens))
-            nodes.append(_node(tokens))
+            nodes.append(set_key(tokens))
             waiting.append(tokens)
             docs, held = docs + 1, held + len(tokens)
             if held > PART_SIZE:
@@ -123,7 +123,7 @@ def _packed(parts: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch])
         for text in utf8_texts(batch.column(0)):
             tokens = _shingles(text)
             if len(tokens):
-                nodes.append(_node(tokens))
+                nodes.append(set_key(tokens))
                 sizes.append(len(tokens))
                 sets.append(tokens)
                 held += len(tokens)
@@ -266,7 +266,7 @@ def _link(threshold: int, table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
 
 
-def _search(sets: DataFrame, groups: DataFrame, threshold: int, group_size: int) -> DataFrame:
+def search_links(sets: DataFrame, groups: DataFrame, threshold: int, group_size: int) -> DataFrame:
     """Links (a, b) inside each candidate group (node, root).
 
     A group beyond group_size shingles is cut into blocks.  Each block is first
@@ -346,7 +346,7 @@ def similar_documents(
     entries = sets.mapInArrow(lambda batches: _index(threshold, batches), "entry long, node long").distinct()
     first = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("z")).filter("a != z").drop("z")
     candidates = entries.join(first, "entry").select("a", F.col("node").alias("b")).distinct()
-    links = _search(sets, connected_components(candidates), threshold, group_size)
+    links = search_links(sets, connected_components(candidates), threshold, group_size)
 
     classes = connected_components(links)
     nodes = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -11,9 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm import decontaminate, line_spread, ngram_join, packing, quality_rules, tokens, url_templates
+from planlake.llm import (
+    decontaminate,
+    line_spread,
+    ngram_join,
+    ordinal_quality,
+    packing,
+    paragraph_dedup,
+    quality_rules,
+    suffix_dedup,
+    surrogates,
+    tokens,
+    url_templates,
+)
 
 SEQUENCE_TOKENS = 2048
+#: Set the variable to a secret of your own wherever surrogates must not be traceable.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
 URL_RULES = [
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -84,3 +98,33 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url")
     found = url_templates.judge_urls(pages, URL_RULES)
     return found.select("page_id", *[f"url_check.{c}" for c in ("host", "path", "rule", "verdict", "template", "blocked_share")])
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: expected grade, probability of the top grade, and whether it is selected.
+
+    Grades: 0 poor text, 1 good but toxic text, 2 good text.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    quality = F.when(F.col("quality") == 0, 0).otherwise(F.when(F.col("toxic") == 1, 1).otherwise(2))
+    ratings = _table(spark, folder, "labels").dropna().select("doc_id", quality.alias("grade"))
+    model = ordinal_quality.fit_sample(docs, ratings)
+    return ordinal_quality.grade(docs, model, wanted=2).select("doc_id", "grade.*")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text with personal data replaced, and how many places that changed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def paragraph_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that has exact or near copies: its class, and whether it is the one to keep."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return paragraph_dedup.repeated_paragraphs(docs).withColumnRenamed("id", "doc_id")
+
+
+def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs more than once, by its words in the document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_dedup.repeated_passages(docs).withColumnRenamed("id", "doc_id")
