@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +36,15 @@ THRESHOLD = 75
 FREQUENT_SHARE = 1e-3
 FREQUENT_DOCS = 1000
 #: Shingles per part, and per task in the search for links.
-PART_SIZE = 2_000_000
+PART_SIZE = 1_500_000
+#: Shingles that a task gathers before it counts or packs them.
+GATHERED = 500_000
 #: Shingles of more nodes than 2 ** RARE_RANK are indexed as combinations.
 RARE_RANK = 4
 
 _SETS = "part int, frequent boolean, nodes binary, sizes binary, counts binary, tokens binary"
-_SHARED = "node long, size int, tokens binary, ranks binary"
+_SHARED = "part int, nodes binary, sizes binary, counts binary, tokens binary, ranks binary"
+_WHOLE = "node long, size int, tokens binary, ranks binary"
 
 
 def _shingles(text: bytes) -> np.ndarray:
@@ -75,7 +79,7 @@ def _summaries(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             nodes.append(set_key(tokens))
             waiting.append(tokens)
             docs, held = docs + 1, held + len(tokens)
-            if held > PART_SIZE:
+            if held > GATHERED:
                 count()
                 docs, held = 0, 0
         none = pa.nulls(len(sizes), pa.int64())
@@ -127,7 +131,7 @@ def _packed(parts: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch])
                 sizes.append(len(tokens))
                 sets.append(tokens)
                 held += len(tokens)
-            if held > PART_SIZE // 2:
+            if held > GATHERED:
                 yield from pack()
                 held = 0
     if sets:
@@ -138,11 +142,11 @@ def _set_types() -> list[pa.DataType]:
     return [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
 
 
-def _shared(frequent: np.ndarray, ranks: np.ndarray, table: pa.Table) -> pa.Table:
-    """Of one part: per node the shingles that other nodes have too, with the log2 of how many have them."""
+def _shared(parts: int, frequent: np.ndarray, ranks: np.ndarray, table: pa.Table) -> pa.Table:
+    """Of one part: the shingles that several nodes have, with the log2 of how many, packed by where nodes meet."""
     read = {}
     for often in (False, True):
-        rows = table.filter(pa.compute.equal(table["frequent"], often))
+        rows = table.filter(pc.equal(table["frequent"], often))
         columns = [
             np.concatenate([np.frombuffer(x.as_py(), dtype=t) for x in rows[c]] or [np.zeros(0, dtype=t)])
             for c, t in (("nodes", np.int64), ("sizes", np.int32), ("counts", np.int32), ("tokens", np.uint64))
@@ -174,19 +178,40 @@ def _shared(frequent: np.ndarray, ranks: np.ndarray, table: pa.Table) -> pa.Tabl
         tokens, node, size = np.append(tokens, often), np.append(node, owner), np.append(size, sizes)
         rank = np.append(rank, ranks[np.searchsorted(frequent, often)])
 
+    goal = node % parts
+    order = np.lexsort((node, goal))
+    tokens, node, size, rank, goal = tokens[order], node[order], size[order], rank[order], goal[order]
+    rows = []
+    for a, b in _runs(goal):
+        ids, first, counts = np.unique(node[a:b], return_index=True, return_counts=True)
+        packed = (ids, size[a:b][first], counts.astype(np.int32), tokens[a:b], rank[a:b])
+        rows.append((int(goal[a]), *[x.tobytes() for x in packed]))
+    columns = list(zip(*rows, strict=True)) or [()] * 6
+    names = ["part", "nodes", "sizes", "counts", "tokens", "ranks"]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 5], strict=True)], names)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(start, end) of each run of equal values."""
+    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)], strict=True) if len(values) else iter(())
+
+
+def _whole(threshold: int, table: pa.Table) -> pa.Table:
+    """(node, size, tokens, ranks) of the nodes that share enough shingles to link with another."""
+    types = {"nodes": np.int64, "sizes": np.int32, "counts": np.int32, "tokens": np.uint64, "ranks": np.uint8}
+    nodes, sizes, counts, tokens, ranks = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in types.items())
+    node, size = np.repeat(nodes, counts), np.repeat(sizes, counts)
     order = np.argsort(node, kind="stable")
-    tokens, node, size, rank = tokens[order], node[order], size[order], rank[order]
-    ids, starts = np.unique(node, return_index=True)
-    ends = np.append(starts[1:], len(node))
-    cut = lambda x: [x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-    return pa.table(
-        {
-            "node": pa.array(ids, pa.int64()),
-            "size": pa.array(size[starts], pa.int32()),
-            "tokens": pa.array(cut(tokens), pa.binary()),
-            "ranks": pa.array(cut(rank), pa.binary()),
-        }
-    )
+    node, size, tokens, ranks = node[order], size[order], tokens[order], ranks[order]
+    rows = [
+        (int(node[a]), int(size[a]), tokens[a:b].tobytes(), ranks[a:b].tobytes())
+        for a, b in _runs(node)
+        if 100 * (b - a) >= threshold * size[a]
+    ]
+    columns = list(zip(*rows, strict=True)) or [()] * 4
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["node", "size", "tokens", "ranks"])
 
 
 def _prefix_entries(size: int, tokens: np.ndarray, ranks: np.ndarray, threshold: int) -> np.ndarray:
@@ -334,14 +359,8 @@ def similar_documents(
     shingles = nodes.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0
     parts = -(-shingles // part_size) or 1
     packed = texts.select("text").mapInArrow(lambda batches: _packed(parts, frequent, batches), _SETS)
-    shared = packed.groupBy("part").applyInArrow(lambda table: _shared(frequent, ranks, table), _SHARED)
-
-    whole = shared.groupBy("node").agg(
-        F.max("size").alias("size"), F.collect_list(F.struct("tokens", "ranks")).alias("pieces")
-    )
-    joined = lambda name: F.aggregate(f"pieces.{name}", F.lit(b""), lambda a, b: F.concat(a, b)).alias(name)
-    whole = whole.select("node", "size", joined("tokens"), joined("ranks"))
-    sets = whole.filter(100 * F.length("ranks") >= threshold * F.col("size")).checkpoint()
+    shared = packed.groupBy("part").applyInArrow(lambda table: _shared(parts, frequent, ranks, table), _SHARED)
+    sets = shared.groupBy("part").applyInArrow(lambda table: _whole(threshold, table), _WHOLE).checkpoint()
 
     entries = sets.mapInArrow(lambda batches: _index(threshold, batches), "entry long, node long").distinct()
     first = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("z")).filter("a != z").drop("z")
