@@ -14,15 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlake.llm.components import connected_components
 from planlake.llm.ngram_join import search_links, set_key
 from planlake.llm.words import shingle_set, utf8_texts, word_hashes
 
-BANDS = 20
-ROWS = 4
+BANDS = 14
+ROWS = 3
 THRESHOLD = 75
 SHINGLE = 5
 #: Shorter paragraphs, such as headings and licence lines, do not count.
@@ -105,14 +105,14 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", threshold: int = T
     as one.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), "text").filter("id is not null")
-    signed = texts.mapInArrow(_signed, _ROW)
+    signed = texts.mapInArrow(_signed, _ROW).checkpoint()
     found = signed.select("id", "paragraph", "n_words", "node")
 
     # Equal sets are one node, which stands in a band once.
-    entries = signed.select("node", F.posexplode("bands").alias("band", "entry"))
-    entries = entries.select(F.xxhash64("band", "entry").alias("entry"), "node").distinct()
-    least = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("z")).filter("a != z").drop("z")
-    groups = connected_components(entries.join(least, "entry").select("a", F.col("node").alias("b")))
+    nodes = signed.select("node", "bands").dropDuplicates(["node"])
+    entries = nodes.select("node", F.posexplode("bands").alias("band", "entry"))
+    entries = entries.withColumn("first", F.min("node").over(Window.partitionBy("band", "entry")))
+    groups = connected_components(entries.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")))
 
     where = found.join(groups.select("node"), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "paragraph")).alias("at"))
     where = where.groupBy("at.id").agg(F.collect_list("at.paragraph").alias("numbers"))
