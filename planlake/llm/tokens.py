@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from planlake.llm.words import utf8_texts
 
-#: Words kept per Python worker; beyond that the cache starts anew.
-CACHED_WORDS = 400_000
+#: Words kept per Python worker. Frequent words come early; later ones are encoded each time.
+CACHED_WORDS = 120_000
 
 #: The split of a text in words by word_bpe_49k.json.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -32,9 +32,9 @@ class _Words(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = _ids(self.tokenizer, word)
+        ids = _ids(self.tokenizer, word)
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
 
