@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from planlake.llm import decontaminate, line_spread, ngram_join, quality_rules, queries
 
 
+#: Documents that a Python worker is handed at a time. Texts can be long, and an
+#: executor holds a batch per task on both sides.
+BATCH_DOCS = "1000"
+
+
+def _hand_over_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCS)
+
+
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far off what is usual for their language and source."""
+    _hand_over_small_batches(spark)
     return quality_rules.keep_good(docs)
 
 
@@ -28,6 +38,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of documents that near-copy links join, keep the one with the smallest id."""
+    _hand_over_small_batches(spark)
     return ngram_join.keep_one_each(docs)
 
 
@@ -38,6 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into token pieces and give each its place in a training sequence."""
+    _hand_over_small_batches(spark)
     return queries.pack_documents(docs)
 
 
