@@ -24,6 +24,7 @@ from planlake.llm import (
     tokens,
     url_templates,
 )
+from planlake.plans.lake import shared_root
 
 SEQUENCE_TOKENS = 2048
 #: Set the variable to a secret of your own wherever surrogates must not be traceable.
@@ -38,6 +39,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    shared_root(spark)  # the operators write checkpoints
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
