@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.llm import decontaminate, line_spread, ngram_join, quality_rules, queries
+from planlake.plans.lake import shared_root
 
 
 #: Documents that a Python worker is handed at a time. Texts can be long, and an
@@ -20,13 +21,14 @@ from planlake.llm import decontaminate, line_spread, ngram_join, quality_rules,
 BATCH_DOCS = "1000"
 
 
-def _hand_over_small_batches(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    shared_root(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCS)
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far off what is usual for their language and source."""
-    _hand_over_small_batches(spark)
+    _prepare(spark)
     return quality_rules.keep_good(docs)
 
 
@@ -38,7 +40,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of documents that near-copy links join, keep the one with the smallest id."""
-    _hand_over_small_batches(spark)
+    _prepare(spark)
     return ngram_join.keep_one_each(docs)
 
 
@@ -49,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into token pieces and give each its place in a training sequence."""
-    _hand_over_small_batches(spark)
+    _prepare(spark)
     return queries.pack_documents(docs)
 
 
@@ -68,7 +70,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     Between stages the documents are written below the session's checkpoint
     folder, and removed once the next stage is written.
     """
-    shared = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    shared = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs, last = spark.read.parquet(f"{folder}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES[:-1]):
         written = f"{shared}/{number}"
