@@ -32,7 +32,7 @@ def value_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.lower() not in KEY_COLUMNS]
 
 
-def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=None, tags=None) -> DataFrame:
+def unpivot_long(df: DataFrame, file_tag: str, only=None, tags=None) -> DataFrame:
     """One row per input row and value column: bid_id, filename, col_name, raw_value.
 
     Every value is cast to text and NULL cells are kept, so the row count is
@@ -43,8 +43,7 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
     the reshape cannot get).  ``tags`` maps a column name to (name, value)
     pairs of constants that depend on the field only (e.g. its class); they
     become extra columns written as literals per field inside the reshape,
-    so no per-row work computes them.  ``method='explode'`` builds the same
-    rows via an array of structs; the default uses Spark's Expand-based unpivot.
+    so no per-row work computes them.
     """
     bid = id_column(df)
     cols = value_columns(df)
@@ -65,13 +64,7 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
     # One expression list for the whole projection: a single call builds it,
     # however many columns the table has.
     base = df.selectExpr(f"CAST({quote(bid)} AS STRING) AS {ID_COLUMN}", *[value(c) for c in cols])
-    if method == "unpivot":
-        long = base.unpivot([ID_COLUMN], cols, "col_name", "raw_value")
-    elif method == "explode":
-        kv = F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(f"`{c}`").alias("raw_value")) for c in cols])
-        long = base.select(ID_COLUMN, F.explode(kv).alias("kv")).select(ID_COLUMN, "kv.*")
-    else:
-        raise ValueError(f"unknown unpivot method {method!r}")
+    long = base.unpivot([ID_COLUMN], cols, "col_name", "raw_value")
     if tags:
         return long.select(
             ID_COLUMN, F.lit(file_tag).alias("filename"), "col_name", "raw_value.raw_value",
@@ -80,20 +73,6 @@ def unpivot_long(df: DataFrame, file_tag: str, method: str = "unpivot", only=Non
     return long.select(ID_COLUMN, F.lit(file_tag).alias("filename"), "col_name", "raw_value")
 
 
-def unpivot_tables(tables: dict, method: str = "unpivot", with_source: bool = False) -> DataFrame:
-    """Long rows of several tables, each tagged with its file name '<table>.txt'.
-
-    With ``with_source`` a ``source_table`` column '<table>' is added.
-    """
-    parts = []
-    for name, df in tables.items():
-        long = unpivot_long(df, f"{name.lower()}.txt", method=method)
-        if with_source:
-            long = long.withColumn("source_table", F.lit(name))
-        parts.append(long)
-    return union_all(parts)
-
-
 def union_all(parts) -> DataFrame:
     """UNION ALL by column name of a non-empty list of DataFrames."""
     parts = list(parts)

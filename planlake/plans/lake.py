@@ -94,11 +94,20 @@ class Lake:
         return list_tables(self.spark, self.cfg.db(layer))
 
     def overwrite(self, layer: str, table: str, df: DataFrame, partition_by=None) -> None:
-        """Replace the table, schema included."""
-        w = df.write.mode("overwrite").format("parquet")
+        """Replace the table, schema included.
+
+        The rows go to a new table first, which then takes the old one's name,
+        so a write that fails leaves the old table as it was.
+        """
+        staged = self.name(layer, f"{table}__{uuid.uuid4().hex[:8]}")
+        w = df.write.format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.saveAsTable(self.name(layer, table))
+        w.saveAsTable(staged)
+        self.drop(layer, table)
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name(layer, table)}")
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(layer, table)}")  # a rename forgets the partitions
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         """Add rows, matching columns by name."""

@@ -62,7 +62,7 @@ def county_premium_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("plans"),
         F.count("premium").alias("priced_plans"),
         F.min("premium").alias("min_premium"),
-        F.avg("premium").cast("double").alias("avg_premium"),
+        F.avg(F.col("premium").cast("double")).alias("avg_premium"),
         F.max("premium").alias("max_premium"),
     )
 
@@ -187,7 +187,7 @@ def copay_by_plan_type(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("cells"),
         F.count_distinct("full_bid_id").alias("plans"),
         F.min("amount").alias("min_amount"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
         F.max("amount").alias("max_amount"),
     )
 
@@ -229,7 +229,7 @@ def moop_by_plan_type(spark: SparkSession, folder: str) -> DataFrame:
     return typed.groupBy("plan_type_code").agg(
         F.count(F.lit(1)).alias("plans"),
         F.min("moop").alias("min_moop"),
-        F.avg("moop").cast("double").alias("avg_moop"),
+        F.avg(F.col("moop").cast("double")).alias("avg_moop"),
         F.max("moop").alias("max_moop"),
     )
 

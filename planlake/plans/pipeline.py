@@ -190,6 +190,10 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
             elif sources is not None and lake.exists("gold", name):
                 with _dynamic_overwrite(spark):
                     ordered.select(*lake.table("gold", name).columns).write.insertInto(lake.name("gold", name), overwrite=True)
+                # The insert replaces only partitions that have rows; a source left without any loses its old ones here.
+                left = {r[0] for r in ordered.select(part).distinct().collect()}
+                for source in set(sources) - left:
+                    spark.sql(f"ALTER TABLE {lake.name('gold', name)} DROP IF EXISTS PARTITION ({part} = '{source}')")
             else:
                 lake.overwrite("gold", name, ordered, partition_by=[part])
             n = rows.count() if action == "append" else lake.table("gold", name).count()

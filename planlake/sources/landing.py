@@ -26,15 +26,13 @@ RAW_TSV_OPTIONS = {
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the files directly in ``folder`` whose name ends '.txt' (case-sensitive).
 
-    Only file metadata is read (the content column is pruned from the scan).
+    The file system is asked, not a scan, which would leave out empty files.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{LANDING_SUFFIX}")
-        .load(folder)
-        .select("path")
-    )
-    return files.filter(F.col("path").endswith(LANDING_SUFFIX))
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    names = [(f.getPath().getName(), f.getPath().toString()) for f in listed if f.isFile()]
+    paths = [(path,) for name, path in names if name.endswith(LANDING_SUFFIX) and name[0] not in "._"]
+    return spark.createDataFrame(paths, "path string")
 
 
 def file_name_of(path) -> Column:

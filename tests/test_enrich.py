@@ -57,19 +57,6 @@ def test_dictionary_joins_are_broadcast_and_native(spark):
     assert "BatchEvalPython" not in costs and "ArrowEvalPython" not in costs
 
 
-def test_unpivot_and_explode_give_the_same_rows(spark, sf001):
-    from planlake.operators.unpivot import unpivot_long
-    from planlake.sources.tables import read_table
-
-    for name in ("pbp_b4_emerg_urgent", "pbp_b10_amb_trans"):
-        df = read_table(spark, sf001, name)
-        a = unpivot_long(df, f"{name}.txt")
-        b = unpivot_long(df, f"{name}.txt", method="explode")
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-        value_cols = [c for c in df.columns if c.lower() not in ("bid_id", "filename")]
-        assert a.count() == df.count() * len(value_cols)
-
-
 def test_classes_joined_by_field_equal_per_row_classes(spark):
     # Made-up silver rows: repeated field names, a NULL field name, mixed case.
     rows = [

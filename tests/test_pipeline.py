@@ -82,3 +82,14 @@ def test_landing_ingest_lists_txt_only_and_keeps_text(spark, tmp_path):
     p.ingest_landing(raw, str(tmp_path), infer=False)
     rows = sorted(map(tuple, raw.table("bronze", "pbp_section_x").collect()), key=str)
     assert rows == [("H0001_001_0", "01", " 50 "), ("H0002_001_0", None, "$1,250")]
+
+
+def test_a_rebuilt_source_without_limits_loses_its_limit_rows(spark, small):
+    tables, d = {"pbp_b16_dental": benefit_tables(spark, small)["pbp_b16_dental"]}, dictionary_table(spark, small)
+    lake = new_lake(spark)
+    p.enrich_bronze(lake, d, tables=tables)
+    p.build_gold(lake)
+    assert lake.table("gold", "plan_limits").count() > 0
+    p.enrich_bronze(lake, d, tables={"pbp_b16_dental": tables["pbp_b16_dental"].select("bid_id", "pbp_b16a_copay_min_amt")})
+    p.build_gold(lake, sources=["pbp_b16_dental_enriched"])
+    assert lake.table("gold", "plan_limits").count() == 0 and lake.table("gold", "plan_costsharing").count() > 0
