@@ -1,38 +1 @@
 """Column functions: values, plan ids and field-name classifiers."""
-
-from planlake.functions.classify import coverage_type, metric, unit, value_kind
-from planlake.functions.ids import (
-    contract_of,
-    is_valid_bid_id,
-    normalise_bid_id,
-    split_bid_id,
-    with_ids,
-)
-from planlake.functions.values import (
-    amount,
-    canon,
-    clean_col_name,
-    fill_placeholder,
-    is_flag_yes,
-    parse_date,
-    whole_number,
-)
-
-__all__ = [
-    "amount",
-    "canon",
-    "clean_col_name",
-    "contract_of",
-    "coverage_type",
-    "fill_placeholder",
-    "is_flag_yes",
-    "is_valid_bid_id",
-    "metric",
-    "normalise_bid_id",
-    "parse_date",
-    "split_bid_id",
-    "unit",
-    "value_kind",
-    "whole_number",
-    "with_ids",
-]

@@ -70,14 +70,3 @@ def field_search(d: DataFrame, term: str) -> DataFrame:
         h = F.coalesce(F.lower(F.col(c)).contains(t), F.lit(False))
         hit = h if hit is None else (hit | h)
     return meta.filter(hit)
-
-
-def decode(d: DataFrame, field: str) -> DataFrame:
-    """Code meanings of one field: code_canon -> the smallest code_values among its rows."""
-    return (
-        d.filter(F.col("name") == field)
-        .select(canon(F.col("codes")).alias("code_canon"), "code_values")
-        .filter(F.col("code_canon").isNotNull())
-        .groupBy("code_canon")
-        .agg(F.min("code_values").alias("meaning"))
-    )

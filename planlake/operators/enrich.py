@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from planlake.functions.values import canon, fill_placeholder
 from planlake.operators.dictionary import META_TEXTS, dict_enum, dict_meta
-from planlake.operators.joins import bounded_broadcast
 from planlake.operators.unpivot import unpivot_long
 
 # Enriched column names without the dictionary prefix, in output order.
@@ -37,17 +36,15 @@ class Lookups:
     enum: DataFrame
 
 
-def lookups(dictionary: DataFrame, broadcast_rows: int | None = None) -> Lookups:
-    """Metadata and code lookups of the dictionary, broadcast when checked small.
+def lookups(dictionary: DataFrame) -> Lookups:
+    """Metadata and code lookups of the dictionary.
 
-    The dictionary describes fields, not plans, so it does not grow with the
-    data; the row check keeps that assumption honest.
+    The planner broadcasts them while their size in bytes allows it, and joins
+    by shuffle otherwise.
     """
     meta = dict_meta(dictionary)
     enum = dict_enum(dictionary).filter(F.col("code_canon").isNotNull())
-    if broadcast_rows is None:
-        return Lookups(bounded_broadcast(meta), bounded_broadcast(enum))
-    return Lookups(bounded_broadcast(meta, broadcast_rows), bounded_broadcast(enum, broadcast_rows))
+    return Lookups(meta, enum)
 
 
 def join_meta(long: DataFrame, meta: DataFrame, prefix: str = "bendict_") -> DataFrame:

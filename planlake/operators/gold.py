@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from planlake.functions.classify import coverage_type, metric, unit
 from planlake.functions.ids import ID_COLUMNS, split_bid_id
 from planlake.functions.values import amount, clean_col_name
-from planlake.operators.joins import bounded_broadcast
 
 PLAN_MASTER_SOURCE = "pbp_section_a_enriched"
 
@@ -74,10 +73,10 @@ def with_field_classes(silver: DataFrame, classes: DataFrame) -> DataFrame:
     """Silver rows with the class columns of their field, joined from ``classes``.
 
     The join is null-safe, so a row without a field name gets the classes of
-    NULL, as the per-row classifiers give it; ``classes`` is broadcast after
-    its size check.
+    NULL, as the per-row classifiers give it.  ``classes`` is broadcast: it has
+    one row per column name of the benefit files' headers, whatever their rows.
     """
-    side = bounded_broadcast(classes)
+    side = F.broadcast(classes)
     return silver.join(side, silver["col_name"].eqNullSafe(side["_field"]), "left").drop("_field")
 
 

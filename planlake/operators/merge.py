@@ -10,12 +10,13 @@ def replace_by_key(base: DataFrame, update: DataFrame, key: str = "bid_id") -> D
     """Base rows whose key the update does not carry, plus every update row.
 
     Keys compare as stored; a NULL key never matches, so NULL-key base rows
-    stay and NULL-key update rows are added.  The update's distinct keys are
-    the anti-join's right side (shuffled, not broadcast: a resubmission can
-    be as large as the base).
+    stay (and need no shuffle) and NULL-key update rows are added.  The
+    update's distinct keys are the anti-join's right side (shuffled, not
+    broadcast: a resubmission can be as large as the base).
     """
     keys = update.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    kept = base.join(keys, base[key] == keys["_k"], "left_anti")
+    keyed = base.filter(F.col(key).isNotNull())
+    kept = keyed.join(keys, keyed[key] == keys["_k"], "left_anti").unionByName(base.filter(F.col(key).isNull()))
     return kept.unionByName(update, allowMissingColumns=True)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Relative standard deviation of the HyperLogLog++ sketch; the largest error
-# stays well inside 5% at this setting.
-APPROX_RSD = 0.01
+# log2 of the sketch's registers: a standard error of 0.8%.  Up to some thousand
+# values the sketch lists their hashes, so small counts are exact but for collisions.
+SKETCH_BITS = 14
 
 
 def profile_silver(silver: DataFrame, prefix: str = "bendict_", placeholder: str = "novalue") -> DataFrame:
@@ -31,7 +31,7 @@ def profile_silver(silver: DataFrame, prefix: str = "bendict_", placeholder: str
     )
 
 
-def profile_silver_approx(silver: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def profile_silver_approx(silver: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per field: exact rows and a HyperLogLog estimate of distinct raw values.
 
     One aggregate with map-side partial sketches: no shuffle of the values.
@@ -39,7 +39,7 @@ def profile_silver_approx(silver: DataFrame, rsd: float = APPROX_RSD) -> DataFra
     """
     return silver.groupBy("source_table", "col_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.approx_count_distinct("raw_value", rsd) + F.max(F.col("raw_value").isNull().cast("int"))).alias(
+        (F.hll_sketch_estimate(F.hll_sketch_agg("raw_value", bits)) + F.max(F.col("raw_value").isNull().cast("int"))).alias(
             "distinct_values"
         ),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from planlake.functions.values import canon, whole_number
 from planlake.operators import dictionary as dct
-from planlake.operators.joins import bounded_broadcast
 from planlake.operators.profile import header_drift as drift
 from planlake.operators.silver import file_tag, long_rows
 from planlake.operators.unpivot import id_column, union_all, value_columns
@@ -57,8 +56,8 @@ def coverage(spark: SparkSession, folder: str) -> DataFrame:
             .select("table_name", "_file", "r.col_name", "long_rows", "r.non_null_cells")
         )
     fields = union_all(parts)
-    meta_keys = bounded_broadcast(d.select(F.lower("file").alias("_f"), F.col("name").alias("_n")).distinct())
-    code_keys = bounded_broadcast(d.filter(F.col("codes").isNotNull()).select(F.col("name").alias("_c")).distinct())
+    meta_keys = d.select(F.lower("file").alias("_f"), F.col("name").alias("_n")).distinct()
+    code_keys = d.filter(F.col("codes").isNotNull()).select(F.col("name").alias("_c")).distinct()
     with_meta = fields.join(meta_keys, (fields["_file"] == F.col("_f")) & (fields["col_name"] == F.col("_n")), "left")
     with_codes = with_meta.join(code_keys, with_meta["col_name"] == F.col("_c"), "left")
     return with_codes.select(
@@ -77,7 +76,7 @@ def fanout(spark: SparkSession, folder: str) -> DataFrame:
     task, before anything is counted or shuffled.
     """
     d = dictionary_table(spark, folder)
-    entries = bounded_broadcast(
+    entries = (
         dct.dict_enum(d)
         .filter(F.col("code_canon").isNotNull())
         .groupBy("name", "code_canon")
@@ -110,7 +109,7 @@ def limits_with_period(spark: SparkSession, folder: str) -> DataFrame:
     value (an array of pairs exploded in the scan's task).  Period meanings are
     a broadcast lookup of the smallest meaning per (field, canonical code).
     """
-    meanings = bounded_broadcast(
+    meanings = (
         dct.dict_enum(dictionary_table(spark, folder))
         .filter(F.col("code_canon").isNotNull())
         .groupBy(F.col("name").alias("_pname"), F.col("code_canon").alias("_pcode"))

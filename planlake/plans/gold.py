@@ -72,11 +72,6 @@ def plan_master_rows(spark: SparkSession, folder: str) -> DataFrame:
     return g.plan_master(_silver(spark, folder, tables=tables))
 
 
-def services_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every silver row of every benefit file with split ids and its question."""
-    return g.plan_services_long(_silver(spark, folder))
-
-
 def costsharing_rows(spark: SparkSession, folder: str, keep=None, exclude=()) -> DataFrame:
     """Every silver row with coverage type, metric and unit (optionally fewer fields/tables)."""
     tables = {k: v for k, v in benefit_tables(spark, folder).items() if k not in exclude}

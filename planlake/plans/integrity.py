@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.config import BENEFIT_TABLES, LANDING_TABLES, SECTION_A
+from planlake.config import BENEFIT_TABLES, SECTION_A
 from planlake.functions.ids import VALID_BID_PATTERN, normalise_bid_id
 from planlake.operators.unpivot import id_column, union_all
-from planlake.sources.tables import benefit_tables, read_table_with_positions
+from planlake.sources.tables import benefit_tables
 
 # Presence flag of each service file, in output order.
 PRESENCE_COLUMNS = {
@@ -83,11 +83,6 @@ def quarantine_rows(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Malformed-id rows of all nine landed files, with their line position."""
-    return union_all([quarantine_rows(read_table_with_positions(spark, folder, t), t) for t in LANDING_TABLES])
-
-
 def resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Ids with two or more rows in a benefit file, and whether those rows differ.
 

@@ -9,7 +9,6 @@ from planlake.config import SECTION_A
 from planlake.functions.classify import coverage_type_py, unit_py
 from planlake.functions.values import amount, canon, contract_text
 from planlake.operators import area as a
-from planlake.operators.joins import bounded_broadcast
 from planlake.plans.gold import costsharing_rows
 from planlake.sources.tables import area_table, dictionary_table, read_table
 
@@ -161,7 +160,7 @@ def plan_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("_code")
         .agg(F.min("code_values").alias("plan_type"))
     )
-    typed = sa.join(bounded_broadcast(meaning), sa["plan_type_code"] == meaning["_code"], "left")
+    typed = sa.join(meaning, sa["plan_type_code"] == meaning["_code"], "left")
     return typed.groupBy("plan_type_code", "plan_type", "snp").agg(F.count_distinct("bid_id").alias("plans"))
 
 

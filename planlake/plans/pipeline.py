@@ -2,14 +2,15 @@
 
 Each job loops over tables on the driver (the loop is over table names, a
 handful, never over rows), runs one Spark write per output table, isolates
-per-table failures into FAILED load-log rows, and appends the run's log rows
-in one write.
+per-table failures into FAILED load-log rows, and logs each table as it
+finishes, so that a stopped run can be resumed.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from planlake.sources.catalog import bronze_name_of, enriched_tables, silver_can
 from planlake.sources.landing import list_landing, read_tsv, table_name_of_file
 
 BRONZE_STEP, SILVER_STEP, GOLD_STEP = "bronze_ingest", "silver_enrich", "gold_build"
+SILVER_START = "silver_enrich_start"
 
 
 def _now() -> datetime:
@@ -49,11 +51,25 @@ def _each(tasks) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def _log(lake: Lake, entries: list[tuple], run_ts: datetime) -> DataFrame:
-    rows = load_rows(lake.spark, entries, run_ts)
-    if entries:
-        lake.append("audit", LOAD_LOG, rows)
-    return rows
+# Appends to one table share its folder of unfinished files, so they take turns.
+_LOGGING = Lock()
+
+
+def _log(lake: Lake, entry: tuple, run_ts: datetime) -> None:
+    with _LOGGING:
+        lake.append("audit", LOAD_LOG, load_rows(lake.spark, [entry], run_ts))
+
+
+def _run(lake: Lake, tasks, run_ts: datetime, together: bool = True) -> DataFrame:
+    """Run the tasks, log the entry that each returns when it ends, and return all log rows."""
+
+    def logged(task):
+        entry = task()
+        _log(lake, entry, run_ts)
+        return entry
+
+    tasks = [lambda t=t: logged(t) for t in tasks]
+    return load_rows(lake.spark, _each(tasks) if together else [t() for t in tasks], run_ts)
 
 
 # ---------------------------------------------------------------- bronze
@@ -82,20 +98,21 @@ def ingest_landing(lake: Lake, folder: str, infer: bool = True, paths=None, run_
             return (BRONZE_STEP, file_name, name, "overwrite", "FAILED", 0, error_text(exc))
 
     todo = paths if paths is not None else landing_files(lake, folder)
-    return _log(lake, _each(lambda p=p: load(p) for p in todo), run_ts)
+    return _run(lake, [lambda p=p: load(p) for p in todo], run_ts)
 
 
 def load_bronze(lake: Lake, tables: dict[str, DataFrame], run_ts=None) -> DataFrame:
     """Write already-read tables as bronze tables (for sources that are not landing files)."""
     run_ts = run_ts or _now()
-    entries = []
-    for name, df in tables.items():
+
+    def load(name, df):
         try:
             lake.overwrite("bronze", name, df)
-            entries.append((BRONZE_STEP, name, name, "overwrite", "SUCCESS", lake.table("bronze", name).count(), None))
+            return (BRONZE_STEP, name, name, "overwrite", "SUCCESS", lake.table("bronze", name).count(), None)
         except Exception as exc:
-            entries.append((BRONZE_STEP, name, name, "overwrite", "FAILED", 0, error_text(exc)))
-    return _log(lake, entries, run_ts)
+            return (BRONZE_STEP, name, name, "overwrite", "FAILED", 0, error_text(exc))
+
+    return _run(lake, [lambda n=n, d=d: load(n, d) for n, d in tables.items()], run_ts)
 
 
 # ---------------------------------------------------------------- silver
@@ -107,11 +124,13 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
     ``tables`` is a list of bronze table names to restrict the run to, or a
     dict of name -> DataFrame to enrich tables read from elsewhere (default:
     every candidate of the bronze database).  The dictionary lookups are
-    built once and broadcast to every table's joins.  Returns this run's
-    load-log rows.
+    built once for every table's joins.  The log gets a row when the run starts
+    and one as each table ends, all stamped ``run_ts``; the tables' rows are
+    returned.
     """
     run_ts = run_ts or _now()
     cfg = lake.cfg
+    _log(lake, (SILVER_START, None, None, "overwrite", "STARTED", None, None), run_ts)
     if isinstance(tables, dict):
         frames = dict(tables)
     else:
@@ -131,7 +150,7 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
         except Exception as exc:  # one bad table must not stop the others
             return (SILVER_STEP, source, target, "overwrite", "FAILED", 0, error_text(exc))
 
-    return _log(lake, _each(lambda n=n, d=d: enrich(n, d) for n, d in frames.items()), run_ts)
+    return _run(lake, [lambda n=n, d=d: enrich(n, d) for n, d in frames.items()], run_ts)
 
 
 def silver_union(lake: Lake, sources=None) -> DataFrame | None:
@@ -166,14 +185,14 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
     spark = lake.spark
     silver = silver_union(lake, sources)
     chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
-    classified = silver
+    classified = failure = None
     if silver is not None and any(n in CLASSIFIED for n in chosen):
         try:
             # The field classes are computed once, stored in the checkpoint folder
             # and shared by every table that needs them.
             classified = with_field_classes(silver, field_classes(silver).checkpoint())
-        except Exception:
-            classified = silver  # the builders classify per row; their own entries log any failure
+        except Exception as exc:
+            failure = exc  # logged for each table that needs the classes
 
     def publish(name, build):
         part = GOLD_SOURCE_COLUMN[name]
@@ -181,6 +200,8 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
         try:
             if silver is None:
                 raise ValueError("no enriched tables to build from")
+            if failure and name in CLASSIFIED:
+                raise failure
             rows = build(classified if name in CLASSIFIED else silver).withColumn("last_updated", F.lit(run_ts).cast("timestamp"))
             ordered = rows.select(*[c for c in rows.columns if c != part], part)
             action = "overwrite"
@@ -204,8 +225,7 @@ def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, r
     # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
     tasks = [lambda n=n, b=b: publish(n, b) for n, b in chosen.items()]
     with _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", CONCURRENT_FILE_WRITERS):
-        entries = [t() for t in tasks] if sources is not None else _each(tasks)
-    return _log(lake, entries, run_ts)
+        return _run(lake, tasks, run_ts, together=sources is None)
 
 
 class _session_setting:
@@ -335,17 +355,16 @@ def enriched_union(lake: Lake) -> DataFrame:
     return union_all([lake.table("silver", t).select(*ENRICHED_COLUMNS) for t in enriched_tables(lake.tables("silver"))])
 
 
-def last_run(lake: Lake, step: str) -> DataFrame:
-    """The load-log rows of the latest run of ``step``."""
-    log = lake.table("audit", LOAD_LOG).filter(F.col("step") == step)
-    latest = log.agg(F.max("timestamp").alias("_t"))
-    return log.join(F.broadcast(latest), log["timestamp"] == latest["_t"]).drop("_t")
+def last_silver_run(lake: Lake) -> datetime | None:
+    """When the latest silver run started, or None."""
+    return lake.table("audit", LOAD_LOG).filter(F.col("step") == SILVER_START).agg(F.max("timestamp")).first()[0]
 
 
-def succeeded_tables(lake: Lake, step: str = SILVER_STEP) -> list[str]:
-    """Bronze tables with a SUCCESS row for ``step`` in its latest run (a short list of names)."""
-    rows = last_run(lake, step).filter(F.col("status") == "SUCCESS").select("source_file").collect()
-    return sorted(r.source_file.split(".", 1)[1] for r in rows)
+def enriched_in(lake: Lake, run_ts: datetime) -> set[str]:
+    """Names of the bronze tables that the silver run of that start has enriched."""
+    log = lake.table("audit", LOAD_LOG).filter((F.col("step") == SILVER_STEP) & (F.col("status") == "SUCCESS"))
+    rows = log.filter(F.col("timestamp") == F.lit(run_ts).cast("timestamp")).select("source_file").collect()
+    return {r.source_file.split(".", 1)[1] for r in rows}
 
 
 # ---------------------------------------------------------------- keyed and partial re-runs
@@ -370,7 +389,7 @@ def upsert_bronze(lake: Lake, table: str, update: DataFrame, key: str = "bid_id"
     run_ts = run_ts or _now()
     replace_table(lake, "bronze", table, replace_by_key(lake.table("bronze", table), update, key))
     n = lake.table("bronze", table).count()
-    return _log(lake, [(BRONZE_STEP, table, table, "merge", "SUCCESS", n, None)], run_ts)
+    return _run(lake, [lambda: (BRONZE_STEP, table, table, "merge", "SUCCESS", n, None)], run_ts)
 
 
 def bronze_fingerprints(lake: Lake, tables) -> DataFrame:
@@ -420,10 +439,14 @@ def refresh_changed(lake: Lake, dictionary: DataFrame) -> list[str]:
 
 
 def resume_enrich(lake: Lake, dictionary: DataFrame) -> DataFrame:
-    """Enrich the candidates without a SUCCESS row in the latest silver run's load log."""
-    names = silver_candidates(lake.tables("bronze"))
-    done = set(succeeded_tables(lake)) if lake.exists("audit", LOAD_LOG) else set()
-    return enrich_bronze(lake, dictionary, [n for n in names if n not in done])
+    """Finish the latest silver run: enrich the candidates that it has not enriched, as part of that run.
+
+    Resuming a run that is complete does nothing.
+    """
+    run_ts = last_silver_run(lake)
+    done = enriched_in(lake, run_ts) if run_ts else set()
+    left = [n for n in silver_candidates(lake.tables("bronze")) if n not in done]
+    return enrich_bronze(lake, dictionary, left, run_ts)
 
 
 QUARANTINE_TABLE = "bid_id_quarantine"
@@ -434,9 +457,9 @@ def load_with_quarantine(lake: Lake, positioned: dict[str, DataFrame], run_ts=No
 
     Each bronze table receives its rows with a well-formed bid_id; all other
     rows go, with table_name, line_no, bid_id, normalised id and reason, to
-    one quarantine table.  Returns this run's load-log rows.
+    one quarantine table beside the logs.  Returns this run's load-log rows.
     """
     run_ts = run_ts or _now()
-    lake.overwrite("bronze", QUARANTINE_TABLE, union_all([quarantine_rows(df, t) for t, df in positioned.items()]))
+    lake.overwrite("audit", QUARANTINE_TABLE, union_all([quarantine_rows(df, t) for t, df in positioned.items()]))
     valid = {t: df.filter(~is_quarantined(df)).drop("line_no") for t, df in positioned.items()}
     return load_bronze(lake, valid, run_ts)

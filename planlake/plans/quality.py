@@ -11,7 +11,6 @@ from planlake.functions.classify import value_kind_py
 from planlake.functions.values import amount, canon, parse_date
 from planlake.operators import quality as q
 from planlake.operators.enrich import lookups
-from planlake.operators.gold import GOLD_BUILDERS
 from planlake.operators.silver import enriched_name, file_tag, silver_rows
 from planlake.operators.unpivot import union_all, unpivot_long, value_columns
 from planlake.sources.tables import benefit_tables, dictionary_table, landing_tables
@@ -20,29 +19,6 @@ from planlake.sources.tables import benefit_tables, dictionary_table, landing_ta
 DEFAULT_DATE_CUTOFF = date(2025, 9, 30)
 
 
-def bronze_check_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze checks of every landed table, one PASS/FAIL row per check."""
-    return q.all_checks([q.bronze_checks(df, name) for name, df in landing_tables(spark, folder).items()])
-
-
-def silver_check_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The silver checks of every enriched table (placeholders on), with bronze parity."""
-    tables = benefit_tables(spark, folder)
-    lk = lookups(dictionary_table(spark, folder))
-    parts = []
-    for name, df in tables.items():
-        enriched = silver_rows({name: df}, lk)
-        parts.append(q.silver_checks(enriched, enriched_name(name), df))
-    return q.all_checks(parts)
-
-
-def gold_check_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """table_not_empty of each of the four gold tables, built from the landed tables."""
-    tables = benefit_tables(spark, folder)
-    silver = silver_rows(tables, lookups(dictionary_table(spark, folder)))
-    return q.all_checks([q.table_not_empty(build(silver), "gold", name) for name, build in GOLD_BUILDERS.items()])
-
-
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """(bid_id, filename) groups with more than one row in tables carrying both columns."""
     parts = [

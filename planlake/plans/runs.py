@@ -94,9 +94,9 @@ def bid_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the nine landed tables to bronze with malformed-id rows split into a quarantine table.
 
     Valid rows go to each bronze table; quarantined rows, with their line
-    position, reason and recoverable id, go to bronze.bid_id_quarantine,
+    position, reason and recoverable id, go to audit.bid_id_quarantine,
     which is returned.
     """
     lake = new_lake(spark)
     p.load_with_quarantine(lake, {t: read_table_with_positions(spark, folder, t) for t in LANDING_TABLES})
-    return lake.table("bronze", p.QUARANTINE_TABLE)
+    return lake.table("audit", p.QUARANTINE_TABLE)

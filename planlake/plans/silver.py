@@ -67,19 +67,6 @@ def rows_with_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def enriched_rows(spark: SparkSession, folder: str, use_placeholder: bool = True) -> DataFrame:
-    """The silver rows of all benefit files, eleven columns, with or without placeholders."""
-    silver = silver_rows(
-        benefit_tables(spark, folder), lookups(dictionary_table(spark, folder)), use_placeholder=use_placeholder
-    )
-    return silver.select(*ENRICHED_COLUMNS)
-
-
-def enriched_rows_without_placeholder(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with absent values left NULL."""
-    return enriched_rows(spark, folder, use_placeholder=False)
-
-
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per silver field: rows, placeholder rows, exact distinct values, decoded rows."""
     silver = silver_rows(benefit_tables(spark, folder), lookups(dictionary_table(spark, folder)))

@@ -27,19 +27,35 @@ def landing_stream(lake: Lake, folder: str) -> DataFrame:
     return files.filter(F.col("path").endswith(LANDING_SUFFIX))
 
 
+def _last_status(lake: Lake) -> dict[str, str]:
+    """File name -> status of its latest load (one entry per landed file)."""
+    log = lake.table("audit", p.LOAD_LOG).filter(F.col("step") == p.BRONZE_STEP)
+    return dict(map(tuple, log.groupBy("source_file").agg(F.max_by("status", "timestamp")).collect()))
+
+
 def ingest_arrivals(lake: Lake, folder: str, checkpoint: str, infer: bool = True) -> None:
     """Load every file that arrived since the last run to its bronze table, then stop.
 
     The file source's checkpoint records which files were handed out, so a
     restart never offers a finished file again; loading a file overwrites its
     bronze table, so a batch replayed after a failure gives the same result.
+    The source hands a file out once and never hands out empty ones, so files
+    whose last load failed are tried again first, and files still without any
+    log row are loaded last; an empty one fails, and is tried again next time.
     """
 
+    def load_left(status: str | None) -> None:
+        seen = _last_status(lake)
+        paths = [path for path in p.landing_files(lake, folder) if seen.get(path.rsplit("/", 1)[-1]) == status]
+        if paths:
+            p.ingest_landing(lake, folder, infer=infer, paths=paths)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in batch.collect())  # one row per arrived file
         if paths:
             p.ingest_landing(lake, folder, infer=infer, paths=paths)
 
+    load_left("FAILED")
     query = (
         landing_stream(lake, folder).writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
@@ -47,6 +63,7 @@ def ingest_arrivals(lake: Lake, folder: str, checkpoint: str, infer: bool = True
         .start()
     )
     query.awaitTermination()
+    load_left(None)
 
 
 def loaded_files(lake: Lake) -> DataFrame:

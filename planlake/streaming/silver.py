@@ -5,46 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from planlake.operators.enrich import enrich_table, lookups
+from planlake.operators.silver import enriched_name
+from planlake.plans.lake import Lake
 from planlake.plans.silver import ENRICHED_COLUMNS
 
 
-def start_enrich_stream(spark, source: str, schema, table: str, lk, out: str, checkpoint: str,
-                        use_placeholder: bool = True):
-    """Start enriching the parquet files arriving in ``source`` (rows of ``table``) into ``out``.
+def start_enrich_stream(lake: Lake, source: str, schema, table: str, lk, checkpoint: str):
+    """Start enriching the parquet files arriving in ``source`` (rows of ``table``) into '<table>_enriched'.
 
     The enrichment is stateless per row — unpivot plus two joins against the
-    static, broadcast dictionary lookups ``lk`` — so it runs inside the
-    stream as is.  The parquet file sink commits each batch's files through
-    its own log, so after a stop and restart every row is in ``out`` exactly
-    once.  The query processes what has arrived and stops.
+    static dictionary lookups ``lk`` — so it runs inside the stream as is.  The
+    table's file sink commits each batch's files through its own log, so after
+    a stop and restart every row is in the table exactly once.  The query
+    processes what has arrived and stops.
     """
-    rows = spark.readStream.schema(schema).parquet(source)
-    enriched = enrich_table(rows, table, lk, use_placeholder=use_placeholder).select(*ENRICHED_COLUMNS)
+    cfg = lake.cfg
+    rows = lake.spark.readStream.schema(schema).parquet(source)
+    enriched = enrich_table(rows, table, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder).select(*ENRICHED_COLUMNS)
     return (
-        enriched.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
+        enriched.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(out)
+        .toTable(lake.name("silver", enriched_name(table)), format="parquet")
     )
 
 
-def enrich_streams(spark, streams, dictionary: DataFrame, use_placeholder: bool = True) -> None:
-    """Run one enrichment stream per table at the same time and wait for all.
-
-    ``streams`` holds (source, schema, table, out, checkpoint) per table.
-    """
-    lk = lookups(dictionary)
-    queries = [start_enrich_stream(spark, *spec[:3], lk, *spec[3:], use_placeholder=use_placeholder) for spec in streams]
-    for q in queries:
-        q.awaitTermination()
-
-
-def enrich_stream(spark, source: str, schema, table: str, dictionary: DataFrame, out: str, checkpoint: str,
-                  use_placeholder: bool = True) -> None:
-    """Enrich what has arrived in ``source`` for one table into ``out``, then stop."""
-    enrich_streams(spark, [(source, schema, table, out, checkpoint)], dictionary, use_placeholder)
-
-
-def enriched_output(spark, out: str) -> DataFrame:
-    """The committed rows of an enrichment stream's output folder."""
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+def enrich_stream(lake: Lake, source: str, schema, table: str, dictionary: DataFrame, checkpoint: str) -> None:
+    """Enrich what has arrived in ``source`` for one table, then stop."""
+    start_enrich_stream(lake, source, schema, table, lookups(dictionary), checkpoint).awaitTermination()
+    lake.spark.catalog.refreshTable(lake.name("silver", enriched_name(table)))
