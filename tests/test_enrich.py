@@ -48,8 +48,10 @@ def test_placeholder_off_keeps_nulls(spark):
     assert off.filter(F.col("raw_value").isNull()).count() == 3
 
 
-def test_dictionary_joins_are_broadcast_and_native(spark):
-    lk = lookups(dictionary(spark))
+def test_dictionary_joins_are_broadcast_and_native(spark, tmp_path):
+    stored = str(tmp_path / "dictionary")  # a stored table has a known size
+    dictionary(spark).write.parquet(stored)
+    lk = lookups(spark.read.parquet(stored))
     silver = silver_rows({"pbp_x": wide(spark)}, lk)
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2
