@@ -25,8 +25,6 @@ BANDS = 14
 ROWS = 3
 THRESHOLD = 75
 SHINGLE = 5
-#: Shorter paragraphs, such as headings and licence lines, do not count.
-MIN_WORDS = 20
 #: Shingles hashed at once, and shingles per task when links are verified.
 BATCH_SHINGLES = 200_000
 GROUP_SHINGLES = 2_000_000
@@ -36,10 +34,10 @@ _MULTIPLIERS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * ROWS, dtype
 
 
 def _paragraphs(text: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(number, words, shingle set) of the long enough lines of a text."""
+    """(number, words, shingle set) of the lines of a text that hold a word."""
     for number, line in enumerate(text.lower().split(b"\n")):
         words = word_hashes(line)
-        if len(words) >= MIN_WORDS:
+        if len(words):
             yield number, len(words), shingle_set(words, SHINGLE)
 
 
@@ -98,9 +96,10 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", threshold: int = THRESHOLD) -> DataFrame:
     """(id, paragraph, n_words, class, kept) of every paragraph that has an exact or near copy.
 
-    A paragraph is a line of at least MIN_WORDS words; paragraph is its number
-    in the text, from 0.  In each class the occurrence with the smallest id and
-    number is kept.  docs needs an integer column key, and text.  Null and empty
+    A paragraph is a line with at least one word; paragraph is its number in the
+    text, from 0.  In each class the occurrence with the smallest id and number
+    is kept.  Headings and other short lines repeat often: whoever removes copies
+    can spare them by n_words.  docs needs an integer column key, and text.  Null and empty
     texts have no paragraphs; rows without id are left out; repeated rows count
     as one.  An empty table gives an empty result.
     """

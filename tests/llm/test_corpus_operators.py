@@ -178,8 +178,16 @@ def test_repeated_passages_equal_repeated_windows(docs, rows):
 
 def test_repeated_paragraphs(docs):
     found = {(r.id, r.paragraph): r for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
-    assert set(found) == {(0, 0), (24, 0), (24, 1), (25, 0), (1, 0), (25, 1), (20, 0), (21, 0), (22, 0), (23, 0)}
-    assert {k for k, r in found.items() if r.kept} == {(0, 0), (1, 0), (24, 1), (20, 0)}
+    long = {(0, 0), (24, 0), (24, 1), (25, 0), (1, 0), (25, 1), (20, 0), (21, 0), (22, 0), (23, 0)}
+    assert set(found) == {*long, (31, 0), (32, 0)}
+    assert {k for k, r in found.items() if r.kept} == {(0, 0), (1, 0), (24, 1), (20, 0), (31, 0)}
+
+
+def test_short_paragraphs_repeat_too(spark):
+    made = [(1, "Contents\n\na line of seven words in all"), (2, "a line of seven words in all\n \nother"), (3, "contents")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    found = {(r.id, r.paragraph, r.n_words, r.kept) for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    assert found == {(1, 0, 1, True), (3, 0, 1, False), (1, 2, 7, True), (2, 0, 7, False)}
 
 
 def test_surrogates_are_consistent_and_distinct(spark):
