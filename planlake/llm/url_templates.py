@@ -4,7 +4,8 @@ Rules decide the URLs they fit.  Their verdicts label the other URLs of a host
 through its tree of path templates: below a host, a segment that takes many
 values becomes a wildcard; a template whose labels do not differ clearly from
 those of its parent is merged with it; and a template is rejected when the
-smoothed share of blocked URLs among its labelled ones is too high.
+smoothed share of blocked URLs among its labelled ones is too high.  Where
+nothing is labelled, nothing is known, whatever the rest of the host is like.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ WILDCARD_VALUES = 8
 WILDCARD_REPEATS = 20
 #: Templates merge with their parent unless their shares differ by so many standard errors.
 DIFFERENT = 2.0
-#: Blocked share of a host without labelled URLs, and the labelled URLs that a parent's share counts for.
+#: Blocked share where no URL is labelled, and the labelled URLs that a parent's share counts for.
 PRIOR_SHARE = 0.3
 PRIOR_WEIGHT = 5.0
 MAX_BLOCKED = 0.5
@@ -64,7 +65,8 @@ def _shape(path: Column) -> Column:
 def template_shares(urls: DataFrame) -> DataFrame:
     """(host, shape, template, share) for urls (host, shape, blocked): the smoothed blocked share per template.
 
-    blocked is 1 or 0 where a URL is labelled, else null.
+    blocked is 1 or 0 where a URL is labelled, else null.  A template's share is
+    never above that of its own labelled URLs; without any it is PRIOR_SHARE.
     """
     tree = urls.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"), F.sum("blocked").alias("bad")
@@ -88,9 +90,11 @@ def template_shares(urls: DataFrame) -> DataFrame:
         own = (F.col("b") + PRIOR_WEIGHT * share) / (F.col("l") + PRIOR_WEIGHT)
         error = F.sqrt(share * (1 - share) / F.greatest("l", F.lit(1))) + 1 / (F.col("l") + 1)
         merged = F.abs(own - share) <= DIFFERENT * error
-        tree = tree.withColumn(f"share{number}", F.when(merged, share).otherwise(own)).drop("b", "l")
+        smoothed = F.when(F.col("l") == 0, PRIOR_SHARE).when(merged, share).otherwise(own)
+        labels = F.when(F.col("l") > 0, F.col("b") / F.col("l"))
+        tree = tree.withColumns({f"share{number}": smoothed, "labels": labels}).drop("b", "l")
         share = F.col(f"share{number}")
-    return tree.select("host", "shape", "template", share.alias("share"))
+    return tree.select("host", "shape", "template", F.least(share, "labels").alias("share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", result: str = "url_check") -> DataFrame:

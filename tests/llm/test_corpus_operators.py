@@ -218,6 +218,15 @@ def test_url_rules_and_templates(spark):
     assert [found[i].verdict for i in range(5)] == ["allow", "block", "allow", "allow", "allow"]
 
 
+def test_urls_are_blocked_only_by_labels_of_their_own_template(spark):
+    urls = [*[f"http://a.net/es/{i}" for i in range(40)], "http://a.net/en/1", "http://a.net/de/x/2"]
+    urls += [*[f"http://b.net/p/1{i}" for i in range(40)], "http://b.net/p/2"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: r.url_check for r in url_templates.judge_urls(pages, [("block", "net/es/"), ("block", "b.net/p/1")]).collect()}
+    assert [found[u].verdict for u in ("http://a.net/en/1", "http://a.net/de/x/2", "http://b.net/p/2")] == ["allow", "allow", "block"]
+    assert found["http://a.net/en/1"].blocked_share == url_templates.PRIOR_SHARE
+
+
 def test_grades_on_held_out_texts(spark):
     marks = {0: "awful", 1: "fair", 2: "fine"}
     made = [(i, " ".join([*words(i, 30), *[marks[i % 3]] * 2]), i % 3) for i in range(2400)]
