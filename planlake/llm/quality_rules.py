@@ -26,10 +26,10 @@ SYMBOLS = b"#*$%&|<>"
 SLACK = {"symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.25}
 #: A limit is the median plus REACH times the distance from the 10th percentile to the median, plus the slack.
 REACH = 3.0
-#: A language, or a source within it, has limits of its own if it holds at least
-#: so many judged documents and this share of all; so at most 1 / MIN_SHARE groups have.
+#: A language, or a source within it, has limits of its own if it holds at least so many judged documents.
 MIN_DOCS = 50
-MIN_SHARE = 1e-4
+#: Limits of up to so many groups are sent to every executor; more are joined by a shuffle.
+BROADCAST_GROUPS = 50_000
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -106,19 +106,15 @@ def adaptive_limits(measured: DataFrame) -> list[tuple[list[str], DataFrame]]:
     merged = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name, 400).alias(name) for name in SLACK]
     )
+    merged = merged.checkpoint()
     total = merged.groupBy(F.lit(0).alias("all")).agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in SLACK]
     )
     by_lang = merged.groupBy("lang").agg(
         F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in SLACK]
     )
-    size = total.select("all", F.col("n").alias("total"))
-
-    def large(groups: DataFrame) -> DataFrame:
-        counted = groups.withColumn("all", F.lit(0)).join(F.broadcast(size), "all")
-        return counted.filter((F.col("n") >= MIN_DOCS) & (F.col("n") >= MIN_SHARE * F.col("total"))).drop("all", "total")
-
-    return [(["lang", "source"], _limits(large(merged))), (["lang"], _limits(large(by_lang))), ([], _limits(total))]
+    large = F.col("n") >= MIN_DOCS
+    return [(["lang", "source"], _limits(merged.filter(large))), (["lang"], _limits(by_lang.filter(large))), ([], _limits(total))]
 
 
 def judge(docs: DataFrame, result: str = "quality") -> DataFrame:
@@ -137,7 +133,6 @@ def judge(docs: DataFrame, result: str = "quality") -> DataFrame:
     out = docs.withColumn(own, m)
     found = []
     for keys, limits in levels:
-        # At most 1 / MIN_SHARE groups have limits, so this side has a fixed largest size.
         names = {k: free_name(out, f"{k}_key") for k in [*keys, "all"]}
         limit = free_name(out, "limits")
         side = limits.select(
@@ -150,7 +145,8 @@ def judge(docs: DataFrame, result: str = "quality") -> DataFrame:
             on = F.lit(True)
             for k in keys:
                 on = on & F.col(k).eqNullSafe(F.col(names[k]))
-        out = out.join(F.broadcast(side), on, "left").drop(*names.values())
+        few = not keys or limits.select(*keys).limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+        out = out.join(F.broadcast(side) if few else side, on, "left").drop(*names.values())
         found.append(limit)
 
     shares = _shares(F.col(own))

@@ -99,6 +99,20 @@ def test_quality_measures_and_columns(docs, rows):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_small_sources_of_a_large_corpus_have_own_limits(spark):
+    source = "case when id < 50 then 'small' else 'large' end as source"
+    measured = spark.range(600_000).selectExpr("'en' as lang", source, *[f"0.1D as {name}" for name in quality_rules.SLACK])
+    keys, limits = quality_rules.adaptive_limits(measured)[0]
+    assert keys == ["lang", "source"] and {r.source for r in limits.collect()} == {"small", "large"}
+
+
+def test_quality_verdicts_do_not_depend_on_the_join(docs, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MIN_DOCS", 2)
+    expected = sorted(map(str, quality_rules.judge(docs).collect()))
+    monkeypatch.setattr(quality_rules, "BROADCAST_GROUPS", 0)
+    assert sorted(map(str, quality_rules.judge(docs).collect())) == expected
+
+
 def test_lines_on_many_sites_go(spark):
     unique = [" ".join(words(100 + i, 30)) for i in range(12)]
     made = [(i, f"{text}\nall rights reserved\nseen twice {i % 6}", f"site{i}") for i, text in enumerate(unique)]
