@@ -4,7 +4,9 @@ Only suffixes that start at a minimiser are kept: the smallest hash of GRAM
 words in a window chosen so that every passage of PASSAGE words holds one, at
 the same place in all its copies.  Suffixes with equal first words meet in one
 task, are sorted, and compared with their neighbours; a match is extended to the
-right along the suffix and to the left along the words before it.
+right along the suffix and to the left along the words before it.  Where too many
+suffixes for one task start alike, every passage around their first words is
+counted instead.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ GRAM = 20
 #: Words beside the first GRAM ones that a suffix is compared by, on either side.
 #: Longer passages hold several minimisers, whose matches overlap.
 BESIDE = PASSAGE - GRAM
-#: Suffixes with equal first words that are sorted together; beyond that they are dealt to several sorts.
+#: Suffixes with equal first words that one task sorts; of more, the passages are counted.
 SORTED_TOGETHER = 20_000
 
+_MIXER = np.uint64(0xBF58476D1CE4E5B9)
+
 
 def minimisers(grams: np.ndarray) -> np.ndarray:
     """Positions of the smallest hash in each window of PASSAGE - GRAM + 1, the rightmost of equal ones."""
@@ -53,7 +57,7 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, at, gram, share, right, left): the words after and before each kept suffix's first ones, as hashes."""
+    """(id, at, gram, right, left): the words after and before each kept suffix's first ones, as hashes."""
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
@@ -67,10 +71,32 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     first = suffix["at"] + BESIDE
                     right = words[first + GRAM : first + GRAM + BESIDE]
                     left = words[first - BESIDE : first][::-1]
-                    rows.append((key, suffix["at"], suffix["gram"], suffix["share"], right.tobytes(), left.tobytes()))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                    rows.append((key, suffix["at"], suffix["gram"], right.tobytes(), left.tobytes()))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "gram", "share", "right", "left"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "gram", "right", "left"])
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, at, passages): hashes of the PASSAGE words around each suffix's first ones, by how many stand before them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 2000):
+            part = batch.slice(start, 2000)
+            right, left = (
+                np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint32).reshape(-1, BESIDE).astype(np.uint64)
+                for c in ("right", "left")
+            )
+            gram = part["gram"].to_numpy().view(np.uint64)
+            hashes = np.empty((part.num_rows, BESIDE + 1), dtype=np.int64)
+            for before in range(BESIDE + 1):
+                words = np.hstack([left[:, :before], right[:, : BESIDE - before]])
+                total = gram + np.uint64(before)
+                for word in words.T:
+                    total = (total ^ (total >> np.uint64(32))) * _MIXER + word
+                hashes[:, before] = total.view(np.int64)
+            ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (BESIDE + 1))
+            columns = [part["id"], part["at"], pa.ListArray.from_arrays(ends, pa.array(hashes.ravel()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "passages"])
 
 
 def _matches(table: pa.Table) -> pa.RecordBatch:
@@ -79,14 +105,14 @@ def _matches(table: pa.Table) -> pa.RecordBatch:
     Suffixes are sorted once by what follows and once by what precedes them.
     """
     ids, at = table["id"].to_numpy(), table["at"].to_numpy().astype(np.int64)
-    group = np.stack([table["gram"].to_numpy(), table["share"].to_numpy()], axis=1)
+    group = table["gram"].to_numpy()
     sides = [np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.uint32).reshape(-1, BESIDE) for c in ("right", "left")]
     found = []
     for one, other in (sides, sides[::-1]):
-        text = np.ascontiguousarray(np.hstack([group.view(np.uint32), one, other]).astype(">u4"))
+        text = np.ascontiguousarray(np.hstack([group.view(np.uint32).reshape(-1, 2), one, other]).astype(">u4"))
         order = np.argsort(text.view(f"V{text.shape[1] * 4}").ravel().view(f"S{text.shape[1] * 4}"), kind="stable")
         a, b = order[:-1], order[1:]
-        equal = (group[a] == group[b]).all(axis=1) & ((ids[a] != ids[b]) | (at[a] != at[b]))
+        equal = (group[a] == group[b]) & ((ids[a] != ids[b]) | (at[a] != at[b]))
         a, b = a[equal], b[equal]
         right, left = (np.cumprod(side[a] == side[b], axis=1).sum(axis=1) for side in sides)
         long = left + GRAM + right >= PASSAGE
@@ -97,13 +123,13 @@ def _matches(table: pa.Table) -> pa.RecordBatch:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches among suffixes that come in order of (gram, share); a group is never cut."""
+    """Matches among suffixes that come in order of gram; a group is never cut."""
     waiting: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         waiting = pa.concat_tables([waiting, table]) if waiting is not None else table
-        keys = np.stack([waiting["gram"].to_numpy(), waiting["share"].to_numpy()], axis=1)
-        cut = int(np.flatnonzero((keys != keys[-1]).any(axis=1))[-1] + 1) if (keys != keys[-1]).any() else 0
+        keys = waiting["gram"].to_numpy()
+        cut = int(np.flatnonzero(keys != keys[-1])[-1] + 1) if (keys != keys[-1]).any() else 0
         if cut:
             yield _matches(waiting.slice(0, cut))
             waiting = waiting.slice(cut)
@@ -111,6 +137,18 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _matches(waiting)
 
 
+def _counted(suffixes: DataFrame) -> DataFrame:
+    """Matches (id, first, last) among any number of suffixes with equal first words, by counting every passage."""
+    passages = suffixes.mapInArrow(_passages, "id long, at int, passages array<long>")
+    each = passages.select("id", "at", F.posexplode("passages").alias("before", "passage"))
+    repeated = each.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    found = each.join(repeated, "passage", "left_semi").groupBy("id", "at")
+    # All of them hold the suffix's first words, so together they are one span.
+    return found.agg(F.max("before").alias("most"), F.min("before").alias("least")).select(
+        "id", (F.col("at") - F.col("most")).cast("long").alias("first"), (F.col("at") - F.col("least") + PASSAGE).cast("long").alias("last")
+    )
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """(id, first, last) of the passages of PASSAGE words or more that occur elsewhere too.
 
@@ -122,14 +160,18 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), "text").filter("id is not null")
     starts = texts.mapInArrow(_starts, "id long, at int, gram long")
-    often = starts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    share = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SORTED_TOGETHER))
-    kept = starts.join(often, "gram").groupBy("id").agg(F.collect_set(F.struct("at", "gram", share.alias("share"))).alias("kept"))
+    often = starts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+
+    def suffixes(grams: DataFrame) -> DataFrame:
+        kept = starts.join(grams, "gram").groupBy("id").agg(F.collect_set(F.struct("at", "gram")).alias("kept"))
+        both = texts.join(kept, "id").dropDuplicates(["id"]).select("id", "kept", "text")
+        return both.mapInArrow(_suffixes, "id long, at int, gram long, right binary, left binary")
 
-    both = texts.join(kept, "id").dropDuplicates(["id"]).select("id", "kept", "text")
-    suffixes = both.mapInArrow(_suffixes, "id long, at int, gram long, share long, right binary, left binary")
-    together = suffixes.repartition("gram", "share").sortWithinPartitions("gram", "share")
+    together = suffixes(often.filter(F.col("n") <= SORTED_TOGETHER)).repartition("gram").sortWithinPartitions("gram")
     spans = together.mapInArrow(_compared, "id long, first long, last long").distinct()
+    crowded = often.filter(F.col("n") > SORTED_TOGETHER)
+    if not crowded.isEmpty():
+        spans = spans.union(_counted(suffixes(crowded).checkpoint()))
 
     order = Window.partitionBy("id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))

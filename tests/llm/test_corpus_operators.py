@@ -178,7 +178,9 @@ def test_unusual_characters_are_tokenized_as_by_the_tokenizer(spark):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
-def test_repeated_passages_equal_repeated_windows(docs, rows):
+@pytest.mark.parametrize("sorted_together", [suffix_dedup.SORTED_TOGETHER, 2, 1])
+def test_repeated_passages_equal_repeated_windows(docs, rows, monkeypatch, sorted_together):
+    monkeypatch.setattr(suffix_dedup, "SORTED_TOGETHER", sorted_together)
     windows = defaultdict(set)
     texts = {key: (text or "").split() for key, text, *_ in rows if key is not None}
     for key, w in texts.items():
