@@ -2,7 +2,8 @@
 
 A HyperLogLog sketch of the sites is built per line hash and merged by Spark's
 own partial aggregation, so a line on a third of all documents costs one sketch
-per task.  Where the estimate lies too near the limit to be sure, the distinct
+per task.  Copies of a text count as one text on one site, so that copying a
+document does not make its lines boilerplate.  Where the estimate lies too near the limit to be sure, the distinct
 sites are counted exactly.
 """
 
@@ -17,9 +18,6 @@ from planlake.llm.words import free_name
 MIN_SITES = 10
 #: log2 of the sketch's buckets; the relative standard error is about 1.04 / sqrt(2 ** LOG_BUCKETS).
 LOG_BUCKETS = 10
-#: A text of which boilerplate makes up more than this share of characters is a
-#: copy of a widespread document, not a page with boilerplate on it, and stays whole.
-MAX_SHARE = 0.5
 
 
 def _line_key(line: Column) -> Column:
@@ -27,15 +25,23 @@ def _line_key(line: Column) -> Column:
 
 
 def _site_lines(docs: DataFrame, site: str) -> DataFrame:
-    """(site, line) of every line with something on it; a missing site counts as one site."""
-    lines = docs.select(
-        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(F.split("text", "\n")).alias("line")
+    """(site, line) of the lines of every distinct text that have something on them.
+
+    A text on several sites counts for one of them, drawn by hash.  A missing
+    site counts as one site.
+    """
+    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    texts = docs.select(
+        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.transform(filled, _line_key).alias("lines")
     )
-    return lines.filter(F.trim("line") != "").select("site", _line_key(F.col("line")).alias("line"))
+    texts = texts.filter(F.size("lines") > 0).withColumn("text", F.xxhash64("lines"))
+    drawn = F.min(F.struct(F.xxhash64("site", "text"), "site"))["site"]
+    once = texts.groupBy("text").agg(drawn.alias("site"), F.first("lines").alias("lines"))
+    return once.select("site", F.explode("lines").alias("line"))
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """The hashes (line) of all lines that stand on at least min_sites distinct sites."""
+    """The hashes (line) of all lines that distinct texts have on at least min_sites distinct sites."""
     lines = _site_lines(docs, site)
     margin = 4 * 1.04 / 2 ** (LOG_BUCKETS / 2)
     spread = lines.groupBy("line").agg(
@@ -56,7 +62,7 @@ def remove_boilerplate(
 
     docs needs key, text and site; other columns pass through, except one named
     as removed, which is replaced.  A null text, a row without key, and a text
-    that is mostly boilerplate stay as they are, with 0 lines removed.  Repeated
+    that has no other lines stay as they are, with 0 lines removed.  Repeated
     rows are treated alike; blank lines are never boilerplate.
     """
     wide = widespread_lines(docs, site, min_sites)
@@ -69,7 +75,7 @@ def remove_boilerplate(
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(F.col(lines), _line_key(line)))
     out = out.withColumn(kept, F.when(F.col(lines).isNotNull(), rest))
     short = F.array_join(F.col(kept), "\n")
-    take = F.col(kept).isNotNull() & (F.length(short) >= (1 - MAX_SHARE) * F.length("text"))
+    take = F.exists(kept, lambda line: F.trim(line) != "")
     n = F.size(F.split("text", "\n")) - F.size(kept)
     return out.withColumns(
         {removed: F.when(take, n).otherwise(0), "text": F.when(take, short).otherwise(F.col("text"))}

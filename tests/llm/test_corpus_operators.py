@@ -124,6 +124,16 @@ def test_lines_on_many_sites_go(spark):
     assert found[None] == (None, 0) and found[60] == ("", 0)
 
 
+def test_boilerplate_goes_from_short_pages_but_copies_stay(spark):
+    menu, copied = "home news contact imprint privacy terms", "\n".join(" ".join(words(i, 12)) for i in range(3))
+    made = [(i, f"{menu}\nitem {i}", f"site{i}") for i in range(40)] + [(100 + i, copied, f"site{i}") for i in range(40)]
+    made.append((200, f"{copied}\nan addition", "site1"))
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_spread.remove_boilerplate(docs).collect()}
+    assert all(found[i] == (f"item {i}", 1) and found[100 + i] == (copied, 0) for i in range(40))
+    assert found[200] == (f"{copied}\nan addition", 0)
+
+
 def test_leaks_equal_a_search_of_every_window(spark, docs, rows):
     long = " ".join(words(2, 60)[20:45])
     items = [(1, long), (2, long.upper()), (3, "One, TWO!"), (4, " ".join(words(99, 30))), (5, None), (6, "..."), (None, long)]
