@@ -5,6 +5,8 @@ cards, hexadecimal secrets and names after a title are found by one pattern.
 Each distinct entity gets a surrogate from a keyed hash: the same one wherever
 it occurs, another one for every other entity, and none that is itself an entity
 of the corpus.  Where two would get the same, all but one are hashed again.
+A name found after a title is followed through its text: its parts, alone or
+after another title, become the same parts of its surrogate.
 Everything runs as Spark's own expressions.
 """
 
@@ -19,16 +21,24 @@ _MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 _TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr|Prof)\b\.? "
 
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
+    r"\+\d(?:[ ().-]{0,2}\d){7,14}\b",
+    r"\b0\d(?:[ .-]\d{2}){4}\b(?![ -]?\d)",
+    r"\b0\d{2,4}[ /-](?:\d{3,4}[ -]\d{4}|\d{6,8})\b(?![ -]?\d)",
+]
+
 #: Kind -> pattern, in order of precedence where two start at the same place.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
+    "phone": "|".join(_PHONES),
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "number": r"\b\d(?:[ -]?\d){12,18}\b",
     "secret": r"\b(?=[A-Fa-f]*+\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b",
     "name": rf"\b{_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 PATTERN = "|".join(KINDS.values())
+_CAPITALISED = r"(?<!\p{L})\p{Lu}\p{L}+"
 
 #: Given names by script and gender, and the syllables of family names.
 _GIVEN = {
@@ -49,7 +59,7 @@ def _entity(mention: Column) -> Column:
     for name, pattern in reversed(list(KINDS.items())[:-1]):
         kind = F.when(mention.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     canon = F.when(kind == "email", F.lower(mention)).when(kind == "name", F.regexp_replace(mention, f"^{_TITLE}", ""))
-    canon = canon.when(kind == "secret", mention).otherwise(F.regexp_replace(mention, "[^0-9.]", ""))
+    canon = canon.when(kind.isin("secret", "ip"), mention).otherwise(F.regexp_replace(mention, "[^0-9]", ""))
     gender = F.when(kind != "name", None).when(mention.rlike(rf"^(?:{_FEMALE})\b"), "f").when(mention.rlike(rf"^(?:{_MALE})\b"), "m")
     return F.struct(kind.alias("kind"), canon.alias("canon"), gender.alias("gender"))
 
@@ -126,15 +136,41 @@ def _formatted(mention: Column, kind: Column, surrogate: Column) -> Column:
     return F.when(kind == "name", F.concat(title, surrogate)).when(kind.isin("phone", "number"), digits).otherwise(surrogate)
 
 
+def _name_parts(each: DataFrame) -> DataFrame:
+    """(k1, k2, part, owner, place): whose name each part of a text's names is, and which word of it.
+
+    A full name goes before a single one, and a family name before a given one.
+    """
+    words = F.split("canon", " ")
+    parts = each.filter("kind = 'name'").select("k1", "k2", "canon", F.size(words).alias("n"), F.posexplode(words).alias("place", "part"))
+    first = F.min(F.struct(-F.col("n"), -F.col("place"), "canon", "place"))
+    return parts.groupBy("k1", "k2", "part").agg(first.alias("of")).select(
+        "k1", "k2", "part", F.col("of.canon").alias("owner"), F.col("of.place").alias("place")
+    )
+
+
+def _followed(piece: Column, names: Column) -> Column:
+    """piece with the words that names has replaced."""
+    pairs = F.zip_with(
+        F.split(piece, _CAPITALISED),
+        F.regexp_extract_all(piece, F.lit(_CAPITALISED), 0),
+        lambda before, word: F.concat(before, F.coalesce(F.element_at(names, word), word, F.lit(""))),
+    )
+    return F.when(F.size(names) > 0, F.array_join(pairs, "")).otherwise(piece)
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", result: str = "n_replaced") -> DataFrame:
     """docs with personal data in text replaced, and the number of replacements in a column named result.
 
     docs needs text; other columns pass through, except one named as result,
     which is replaced.  key is the secret that makes surrogates repeatable and
-    hard to trace back.  A null text stays null, with 0 replacements.  Repeated
+    hard to trace back.  A part of a name that its text also has as a word in
+    lower case, such as Will, is replaced only after a title.  A null text stays
+    null, with 0 replacements.  Repeated
     rows get equal texts.
     """
-    k1, k2, found, new = (free_name(docs, name) for name in ("text_key_1", "text_key_2", "mentions", "replacements"))
+    own = ("text_key_1", "text_key_2", "mentions", "replacements", "name_parts")
+    k1, k2, found, new, names = (free_name(docs, name) for name in own)
     mentions = F.coalesce(F.regexp_extract_all(text, F.lit(PATTERN), 0), F.array().cast("array<string>"))
     marked = docs.withColumn(found, mentions)
     clean = marked.filter(F.size(found) == 0).withColumn(result, F.lit(0)).drop(found)
@@ -142,12 +178,31 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", result:
     hit = marked.filter(F.size(found) > 0).withColumns({k1: F.xxhash64(text), k2: F.xxhash64(F.lit(1), F.col(text))})
     each = hit.select(F.col(k1).alias("k1"), F.col(k2).alias("k2"), F.explode(found).alias("mention")).distinct()
     each = each.withColumn("entity", _entity(F.col("mention"))).select("k1", "k2", "mention", "entity.*").checkpoint()
+    parts = _name_parts(each).checkpoint()
+    single = parts.select("k1", "k2", F.lit("name").alias("kind"), F.col("part").alias("canon"), "owner", "place")
+    each = each.join(single, ["k1", "k2", "kind", "canon"], "left")
+    each = each.withColumn("gender", F.when(F.coalesce(F.col("owner") == F.col("canon"), F.lit(True)), F.col("gender")))
+    each = each.withColumn("canon", F.coalesce("owner", "canon"))
     known = assign_surrogates(each.groupBy("kind", "canon").agg(F.max("gender").alias("gender")), key)
-    written = each.join(known, ["kind", "canon"]).withColumn("new", _formatted(F.col("mention"), F.col("kind"), F.col("surrogate")))
+    part = F.get(F.split("surrogate", " "), F.col("place"))
+    stand_in = F.when(F.col("place").isNotNull(), part).otherwise(F.col("surrogate"))
+    written = each.join(known, ["kind", "canon"]).withColumn("new", _formatted(F.col("mention"), F.col("kind"), stand_in))
     written = written.groupBy("k1", "k2").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias(new))
-    written = written.withColumnsRenamed({"k1": k1, "k2": k2})
+    people = known.filter("kind = 'name'").select(F.col("canon").alias("owner"), "surrogate")
+    people = parts.join(people, "owner").groupBy("k1", "k2").agg(F.map_from_entries(F.collect_list(F.struct("part", part))).alias(names))
+    written = written.join(people, ["k1", "k2"], "left").withColumnsRenamed({"k1": k1, "k2": k2})
 
+    ordinary = F.split(text, r"[,.;:!?]*\s+")
+    uncommon = F.map_filter(names, lambda word, _: ~F.array_contains(ordinary, F.lower(word)))
+    replaced = hit.join(written, [k1, k2]).withColumn(names, uncommon)
     between = F.split(text, PATTERN)
-    pieces = F.zip_with(between, F.col(found), lambda a, m: F.concat(a, F.coalesce(F.element_at(F.col(new), m), F.lit(""))))
-    replaced = hit.join(written, [k1, k2]).withColumns({result: F.size(found), text: F.array_join(pieces, "")})
-    return clean.unionByName(replaced.drop(k1, k2, found, new))
+    pieces = F.zip_with(
+        between,
+        F.col(found),
+        lambda a, m: F.concat(_followed(a, F.col(names)), F.coalesce(F.element_at(F.col(new), m), F.lit(""))),
+    )
+    words = F.flatten(F.transform(between, lambda a: F.regexp_extract_all(a, F.lit(_CAPITALISED), 0)))
+    more = F.size(F.filter(words, lambda word: F.map_contains_key(F.col(names), word)))
+    count = F.size(found) + F.when(F.size(names) > 0, more).otherwise(0)
+    replaced = replaced.withColumns({result: count, text: F.array_join(pieces, "")})
+    return clean.unionByName(replaced.drop(k1, k2, found, new, names))

@@ -227,6 +227,32 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r"write to \S+@\S+ or \+1 \(\d{3}\) \d{3}-\d{4}, Mrs\. [A-Z]\w+ [A-Z]\w+", found[0].text)
 
 
+def test_names_are_followed_through_a_text(spark):
+    # People made up for the test.
+    made = [
+        (1, "Dr Anna Weber came. Weber said that Anna, or Frau Weber, will stay. Weberei"),
+        (2, "Mr Will Smith will go. Will Mr Smith return? Smith's will."),
+        (3, "Weber is no name here"),
+    ]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    given, family = re.match(r"Dr (\w+) (\w+) came", found[1].text).groups()
+    assert found[1].text == f"Dr {given} {family} came. {family} said that {given}, or Frau {family}, will stay. Weberei"
+    assert (given, family) != ("Anna", "Weber") and found[1].n_replaced == 4
+    given, family = re.match(r"Mr (\w+) (\w+) will", found[2].text).groups()
+    assert found[2].text == f"Mr {given} {family} will go. Will Mr {family} return? {family}'s will."
+    assert found[3].text == made[2][1]
+
+
+def test_phones_of_many_countries_are_replaced(spark):
+    # Numbers made up for the test.
+    phones = ["+44 20 7946 0958", "+49 30 12345678", "06 12 34 56 78", "+44 (0)20 7946 0958", "030 12345678", "555.123.4567"]
+    docs = spark.createDataFrame([(p, f"call {p} now") for p in phones], "phone string, text string")
+    for r in surrogates.replace_personal_data(docs, "key").collect():
+        assert r.n_replaced == 1 and r.phone not in r.text
+        assert re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", f"call {r.phone} now")
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "com/"), ("block", "bad.com/x/"), ("allow", "www.bad.com/x/")]
     urls = ["http://A.com/x", "https://m.bad.com/x/1?y", "http://www.bad.com/x/2", "http://bad.org", "no url", None, "http://com"]
