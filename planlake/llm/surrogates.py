@@ -166,8 +166,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", result:
     which is replaced.  key is the secret that makes surrogates repeatable and
     hard to trace back.  A part of a name that its text also has as a word in
     lower case, such as Will, is replaced only after a title.  A null text stays
-    null, with 0 replacements.  Repeated
-    rows get equal texts.
+    null, with 0 replacements.  Repeated rows get equal texts.
     """
     own = ("text_key_1", "text_key_2", "mentions", "replacements", "name_parts")
     k1, k2, found, new, names = (free_name(docs, name) for name in own)
