@@ -24,13 +24,14 @@ RAW_TSV_OPTIONS = {
 
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths of the files directly in ``folder`` whose name ends '.txt' (case-sensitive).
+    """Paths of the landed tables directly in ``folder``: names ending '.txt' (case-sensitive).
 
+    Each is a file, or a folder of part files that together hold one table.
     The file system is asked, not a scan, which would leave out empty files.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
-    names = [(f.getPath().getName(), f.getPath().toString()) for f in listed if f.isFile()]
+    names = [(f.getPath().getName(), f.getPath().toString()) for f in listed]
     paths = [(path,) for name, path in names if name.endswith(LANDING_SUFFIX) and name[0] not in "._"]
     return spark.createDataFrame(paths, "path string")
 
@@ -75,10 +76,11 @@ def read_tsv(spark: SparkSession, path, infer: bool = False) -> DataFrame:
 
 
 def with_text_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
-    """A text-file scan with each row's 1-based data-line position in its file.
+    """A scan of one landed table with each row's 1-based data-line position.
 
-    A file may be split over several tasks.  Rows of one split are read in
-    order, so a row's position is (rows of the file's earlier splits) + (its
+    Part files count on from each other in the order of their names, and a
+    file may be split over several tasks.  Rows of one split are read in
+    order, so a row's position is (rows of the table's earlier splits) + (its
     offset within the split).  Only one row per split meets in a single task
     to sum the earlier splits' counts; the planner broadcasts that per-split
     table when it is small.
@@ -94,7 +96,7 @@ def with_text_positions(df: DataFrame, col: str = "line_no") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
         .withColumn(
             "_offset",
-            F.sum("_n").over(Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)),
         )
         .select("_file", "_block", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     )

@@ -16,13 +16,19 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def landing_stream(lake: Lake, folder: str) -> DataFrame:
-    """A stream of the paths of new '.txt' files in ``folder`` (only file metadata is read)."""
+    """A stream of the paths of landed '.txt' tables in ``folder`` with new files (only file metadata is read).
+
+    A table landed as a folder of part files gives its folder's path once per part.
+    """
+    root = lake.spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(lake.spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    below_root = F.substring_index(F.expr(f"substring(path, {len(root) + 2})"), "/", 1)
     files = (
         lake.spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", f"*{LANDING_SUFFIX}")
+        .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path")
+        .select(F.concat(F.lit(f"{root}/"), below_root).alias("path"))
     )
     return files.filter(F.col("path").endswith(LANDING_SUFFIX))
 
@@ -51,7 +57,7 @@ def ingest_arrivals(lake: Lake, folder: str, checkpoint: str, infer: bool = True
             p.ingest_landing(lake, folder, infer=infer, paths=paths)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.collect())  # one row per arrived file
+        paths = sorted(r.path for r in batch.distinct().collect())  # one row per arrived table
         if paths:
             p.ingest_landing(lake, folder, infer=infer, paths=paths)
 

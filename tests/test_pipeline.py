@@ -6,7 +6,9 @@ from planlake.operators.gold import GOLD_BUILDERS
 from planlake.plans import pipeline as p
 from planlake.plans.audit import LOAD_LOG
 from planlake.plans.lake import new_lake
+from planlake.sources.landing import raw_cells
 from planlake.sources.tables import benefit_tables, dictionary_table
+from planlake.streaming.landing import ingest_arrivals, loaded_files
 
 
 def gold_rows(lake, name):
@@ -84,6 +86,25 @@ def test_landing_ingest_lists_txt_only_and_keeps_text(spark, tmp_path):
     assert rows == [("H0001_001_0", "01", " 50 "), ("H0002_001_0", None, "$1,250")]
 
 
+def test_part_files_land_as_one_table(spark, tmp_path):
+    # made-up landing files for the test
+    landing = tmp_path / "landing"
+    parts = landing / "pbp_x.txt"
+    parts.mkdir(parents=True)
+    (parts / "part-0.csv").write_text("bid_id\tpbp_x_code\nH0001_001_0\ta\nH0002_001_0\tb\n")
+    (parts / "part-1.csv").write_text("bid_id\tpbp_x_code\nH0003_001_0\tc\n")
+    cells = raw_cells(spark, [str(parts)]).filter("col_name = 'pbp_x_code'")
+    assert sorted((r.line_no, r.cell) for r in cells.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    log = p.ingest_landing(new_lake(spark), str(landing)).collect()
+    assert [(r.source_file, r.status, r.row_count) for r in log] == [("pbp_x.txt", "SUCCESS", 3)]
+    lake = new_lake(spark)
+    ingest_arrivals(lake, str(landing), str(tmp_path / "progress"))
+    assert [(r.source_file, r.row_count) for r in loaded_files(lake).collect()] == [("pbp_x.txt", 3)]
+    (parts / "part-2.csv").write_text("bid_id\tpbp_x_code\nH0004_001_0\td\n")
+    ingest_arrivals(lake, str(landing), str(tmp_path / "progress"))
+    assert [(r.source_file, r.row_count) for r in loaded_files(lake).collect()] == [("pbp_x.txt", 4)]
+
+
 def test_a_rebuilt_source_without_limits_loses_its_limit_rows(spark, small):
     tables, d = {"pbp_b16_dental": benefit_tables(spark, small)["pbp_b16_dental"]}, dictionary_table(spark, small)
     lake = new_lake(spark)
