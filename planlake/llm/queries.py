@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.llm import (
+    chat_format,
+    collocations,
     decontaminate,
+    importance,
     line_spread,
     ngram_join,
     ordinal_quality,
@@ -130,3 +133,35 @@ def passage_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that occurs more than once, by its words in the document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return suffix_dedup.repeated_passages(docs).withColumnRenamed("id", "doc_id")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much its words resemble the benchmark's, and its rank if it is among the tenth drawn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = importance.resample(docs, _table(spark, folder, "benchmark"))
+    return found.select("doc_id", *[f"drawn.{c}" for c in ("n_features", "weight", "score", "rank")])
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language of the documents."""
+    return collocations.collocations(_table(spark, folder, "documents").select("lang", "text"))
+
+
+def conversations_read_back(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of its turns and of the text to learn, as read from its training text."""
+    found = chat_format.format_conversations(turns)
+    text, learned = chat_format.joined("segments"), chat_format.learned_text("segments")
+    read = found.select("conv_id", text.alias("text"), learned.alias("learned"), "misplaced", "complete")
+    read = read.withColumn("turns", chat_format.read_turns("text"))
+    line = F.lit("\n")
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line)), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "misplaced",
+        "complete",
+    )
