@@ -5,11 +5,11 @@ that follow it in its piece of text, as columns w1 to w4, padded at the end.  A
 ROLLUP over these columns then sums the windows that begin alike, which gives
 the counts of all shorter phrases as well, and of all words, from one count.
 
-Most windows occur once and would still be shuffled.  So words and word pairs
-are counted first, by hash: where a hash value occurs too rarely, no frequent
-phrase can hold the word or pair, and windows leave it out.  Words or pairs that
-share a hash value only make some windows longer than needed; no count that
-matters changes.
+Most windows occur once and would still be shuffled.  So runs of one, two and
+three words are counted first, by hash: where a hash value occurs too rarely, no
+frequent phrase can hold the run, and windows leave it out.  Runs that share a
+hash value only make some windows longer than needed; no count that matters
+changes.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ class Mining:
     """Which phrases count: how often they occur, and when a longer phrase takes the place of a part of it.
 
     Results don't depend on the last two.  One bit for each hash value goes to
-    the tasks, 16 MB in all; more of them keep windows short in a larger corpus.
+    the tasks, twice 16 MB; more of them keep windows short in a larger corpus.
     Within a task, texts are taken together up to so many bytes.
     """
 
@@ -56,7 +58,7 @@ class Mining:
     within_percent: int = 80
     top: int = 2000
     hash_bits: int = 27
-    bytes_together: int = 4_000_000
+    bytes_together: int = 1_000_000
 
 
 @dataclass
@@ -71,15 +73,25 @@ class _Coded:
     langs: pa.Array
     lang: np.ndarray
 
-    def hashes(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash values of so many bits: of every word, and of every word with its successor, by language."""
+    def runs(self, frequent: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 1, 2, ... words from each place on: their hash values, and whether they may be frequent.
+
+        frequent has one bit per hash value, for runs of 1, 2, ... words as far
+        as known.  A run with a break in it, or with a rarer run, is not frequent.
+        """
         word, lang = (
             np.array([xxhash.xxh3_64_intdigest(value.as_py()) for value in values], dtype=np.uint64)
             for values in (self.words, self.langs)
         )
         word = word[self.place] + lang[self.lang]
-        pair = word[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:]
-        return tuple((x * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - bits)).astype(np.int64) for x in (word, pair))
+        run, may = word, self.place > 0
+        for n in range(1, LONGEST + 1):
+            if n > 1:
+                run, may = run[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[n - 1 :], may[:-1] & may[1:]
+            value = (run * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - bits)).astype(np.int64)
+            if n <= len(frequent):
+                may = may & (frequent[n - 1][value >> 3] >> (value & 7) & 1).astype(bool)
+            yield value, may
 
 
 def _coded(batch: pa.RecordBatch, bytes_together: int) -> Iterator[_Coded]:
@@ -95,53 +107,49 @@ def _coded(batch: pa.RecordBatch, bytes_together: int) -> Iterator[_Coded]:
         yield _Coded(words.dictionary, words.indices.to_numpy()[1:], langs.dictionary, lang)
 
 
-def _frequent_hashes(texts: DataFrame, how: Mining) -> np.ndarray:
-    """One bit per hash value: whether words or pairs with it occur often enough."""
+def _frequent_hashes(texts: DataFrame, how: Mining, lengths: range, known: list[Broadcast]) -> Broadcast:
+    """One bit per hash value: whether runs of these numbers of words occur often enough with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = [table.value for table in known]
         for batch in batches:
             for coded in _coded(batch, how.bytes_together):
-                word, pair = coded.hashes(how.hash_bits)
-                is_word = coded.place > 0
-                found = np.concatenate([word[is_word], pair[is_word[:-1] & is_word[1:]]])
-                values, n = np.unique(found, return_counts=True)
+                runs = islice(coded.runs(frequent, how.hash_bits), lengths.start - 1, lengths.stop - 1)
+                values, n = np.unique(np.concatenate([value[may] for value, may in runs]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values + 1), pa.array(n)], ["hash", "n"])
 
     counted = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     # Spark's bitmaps have 32,768 bits; the value 1 is the first bit of bitmap 1.
-    frequent = counted.filter(F.col("n") >= how.min_count).groupBy(F.bitmap_bucket_number("hash").alias("block"))
+    blocks = counted.filter(F.col("n") >= how.min_count).groupBy(F.bitmap_bucket_number("hash").alias("block"))
     bits = np.zeros(((1 << how.hash_bits) // 32_768, 4096), dtype=np.uint8)
-    for block, part in frequent.agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash"))).collect():
+    for block, part in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("hash"))).collect():
         bits[block - 1] = np.frombuffer(part, dtype=np.uint8)
-    return bits.ravel()
+    return texts.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
 def longest_windows(texts: DataFrame, how: Mining) -> DataFrame:
     """(lang, w1 to w4, n): how often each window of words occurs, in partial counts.
 
-    A window ends at the end of its piece of text, or before a pair of words
-    that occurs less often than min_count; a word that does is left out itself.
+    A window ends with its piece of text, or where the words from its start on
+    occur less often than min_count together.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_hashes(texts, how))
+    short = _frequent_hashes(texts, how, range(1, 3), [])
+    known = [short, short, _frequent_hashes(texts, how, range(3, 4), [short, short])]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = [table.value for table in known]
         for batch in batches:
             for coded in _coded(batch, how.bytes_together):
-                word, pair = ((frequent.value[h >> 3] >> (h & 7) & 1).astype(bool) for h in coded.hashes(how.hash_bits))
-                is_word = coded.place > 0
-                word &= is_word
-                goes_on = np.append(pair & word[:-1] & word[1:], False)
-                column, open_ = np.where(word, coded.place, 0), goes_on
-                columns = {"lang": coded.lang[is_word], "w1": column[is_word]}
-                for i, name in enumerate(WORDS[1:], 1):
-                    following = np.append(coded.place[i:], np.zeros(min(i, len(word)), dtype=coded.place.dtype))
-                    columns[name] = np.where(open_, following, 0)[is_word]
-                    open_ = open_ & np.append(goes_on[i:], np.zeros(min(i, len(word)), dtype=bool))
-                same = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-                names = pa.concat_arrays([pa.array([PAD.encode()]), coded.words[1:]]).cast(pa.string())
-                found = [coded.langs.take(same["lang"].combine_chunks())]
-                found += [names.take(same[name].combine_chunks()) for name in WORDS]
-                yield pa.RecordBatch.from_arrays([*found, same["count_all"].combine_chunks()], ["lang", *WORDS, "n"])
+                columns = {"lang": coded.lang}
+                for i, (_, may) in enumerate(coded.runs(frequent, how.hash_bits)):
+                    columns[WORDS[i]] = np.zeros_like(coded.place)
+                    columns[WORDS[i]][: len(may)] = np.where(may, coded.place[i:], 0)
+                starts = pa.table(columns).filter(pa.array(coded.place > 0))
+                same = starts.group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+                words = pa.concat_arrays([pa.array([PAD.encode()]), coded.words[1:]]).cast(pa.string())
+                names = {"lang": coded.langs} | dict.fromkeys(WORDS, words)
+                found = [values.take(same[name].combine_chunks()) for name, values in names.items()]
+                yield pa.RecordBatch.from_arrays([*found, same["count_all"].combine_chunks()], [*names, "n"])
 
     return texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 
