@@ -128,7 +128,7 @@ def _frequent_hashes(texts: DataFrame, how: Mining, lengths: range, known: list[
 
 
 def longest_windows(texts: DataFrame, how: Mining) -> DataFrame:
-    """(lang, w1 to w4, n): how often each window of words occurs, in partial counts.
+    """(lang, w1 to w4, n): how often each window of words occurs.
 
     A window ends with its piece of text, or where the words from its start on
     occur less often than min_count together.
@@ -147,11 +147,14 @@ def longest_windows(texts: DataFrame, how: Mining) -> DataFrame:
                 starts = pa.table(columns).filter(pa.array(coded.place > 0))
                 same = starts.group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
                 words = pa.concat_arrays([pa.array([PAD.encode()]), coded.words[1:]]).cast(pa.string())
-                names = {"lang": coded.langs} | dict.fromkeys(WORDS, words)
-                found = [values.take(same[name].combine_chunks()) for name, values in names.items()]
-                yield pa.RecordBatch.from_arrays([*found, same["count_all"].combine_chunks()], [*names, "n"])
-
-    return texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+                window = pc.binary_join_element_wise(*[words.take(same[w].combine_chunks()) for w in WORDS], " ")
+                found = [coded.langs.take(same["lang"].combine_chunks()), window, same["count_all"].combine_chunks()]
+                yield pa.RecordBatch.from_arrays(found, ["lang", "window", "n"])
+
+    # One text per window crosses the network; its columns are made once it is counted.
+    counted = texts.mapInArrow(windows, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = F.split("window", " ")
+    return counted.select("lang", *[words[i].alias(w) for i, w in enumerate(WORDS)], "n")
 
 
 def phrase_counts(docs: DataFrame, how: Mining) -> DataFrame:
