@@ -44,29 +44,37 @@ def _chain(conditions, default: str) -> Column:
     return out.otherwise(F.lit(default))
 
 
-def coverage_type(c="col_name") -> Column:
-    """copay / coinsurance / deductible / max_plan / limit / other from the name, any case."""
+def coverage_type(c="col_name", strict: bool = False) -> Column:
+    """copay / coinsurance / deductible / max_plan / limit / other from the name, any case.
+
+    Some words hold 'ded' by chance ('excluded', 'needed'); ``strict`` takes it
+    only as a word of its own between underscores.
+    """
     lowered = F.lower(as_col(c))
     conds = []
     for words, label in COVERAGE_RULES:
         cond = None
         for w in words:
-            hit = lowered.contains(w)
+            hit = lowered.rlike("(^|_)ded(_|$)") if strict and w == "ded" else lowered.contains(w)
             cond = hit if cond is None else (cond | hit)
         conds.append((cond, label))
     return _chain(conds, COVERAGE_DEFAULT)
 
 
-def metric(c="col_name") -> Column:
-    """min / max / yn / value from the name as written."""
+def _like(c: Column, pattern: str, strict: bool) -> Column:
+    return c.like(pattern.replace("_", r"\_") if strict else pattern)
+
+
+def metric(c="col_name", strict: bool = False) -> Column:
+    """min / max / yn / value from the name as written; ``strict`` takes '_' in the patterns as an underscore."""
     c = as_col(c)
-    return _chain([(c.like(p), label) for p, label in METRIC_RULES], METRIC_DEFAULT)
+    return _chain([(_like(c, p, strict), label) for p, label in METRIC_RULES], METRIC_DEFAULT)
 
 
-def unit(c="col_name") -> Column:
-    """amount / percent / per_day / per / flag / other from the name as written."""
+def unit(c="col_name", strict: bool = False) -> Column:
+    """amount / percent / per_day / per / flag / other from the name as written; ``strict`` as for :func:`metric`."""
     c = as_col(c)
-    return _chain([(c.like(p), label) for p, label in UNIT_RULES], UNIT_DEFAULT)
+    return _chain([(_like(c, p, strict), label) for p, label in UNIT_RULES], UNIT_DEFAULT)
 
 
 def coverage_type_py(name: str) -> str:

@@ -52,6 +52,11 @@ def normalise_bid_id(c) -> Column:
     return F.when(n.rlike(VALID_BID_PATTERN), n)
 
 
+def plan_key(c) -> Column:
+    """The id without surrounding spaces, upper-cased: equal for every way a plan's id is written."""
+    return F.upper(F.trim(as_col(c)))
+
+
 def contract_of(c) -> Column:
     """Text before the first '_' (the whole id when it has none)."""
     return F.substring_index(as_col(c), "_", 1)

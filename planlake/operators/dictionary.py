@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions.values import canon
+from planlake.functions.values import canon, clean_col_name
 
 META_TEXTS = ("title", "field_title", "json_question")
 
@@ -70,3 +70,32 @@ def field_search(d: DataFrame, term: str) -> DataFrame:
         h = F.coalesce(F.lower(F.col(c)).contains(t), F.lit(False))
         hit = h if hit is None else (hit | h)
     return meta.filter(hit)
+
+
+def field_titles(fields: DataFrame, d: DataFrame) -> DataFrame:
+    """``fields`` (file, name) with a title for each, and title_source: where it comes from.
+
+    The entry of the field's own file counts first ('file'), then one of the
+    same name in another file ('other file'), then the field's name made
+    readable ('name').  Of several titles the first in byte order is taken.
+    """
+    titled = d.filter(F.col("title").isNotNull())
+    own = titled.groupBy(F.lower("file").alias("file"), "name").agg(F.min("title").alias("own"))
+    other = titled.groupBy("name").agg(F.min("title").alias("other"))
+    source = F.when(F.col("own").isNotNull(), "file").when(F.col("other").isNotNull(), "other file").otherwise("name")
+    return fields.join(own, ["file", "name"], "left").join(other, "name", "left").select(
+        "file", "name", F.coalesce("own", "other", clean_col_name("name")).alias("title"), source.alias("title_source")
+    )
+
+
+def unexplained_codes(cells: DataFrame, d: DataFrame) -> DataFrame:
+    """(file, name, missing_codes): codes used in ``cells`` that no entry of that field name gives a meaning.
+
+    ``cells`` are long rows (filename, col_name, raw_value) of coded fields.
+    Each task reduces them to distinct codes first, so a common code is sent
+    once.  Fields whose codes all have a meaning are left out.
+    """
+    used = cells.select(F.col("filename").alias("file"), F.col("col_name").alias("name"), canon("raw_value").alias("code"))
+    known = d.filter(F.col("code_values").isNotNull()).select("name", canon("codes").alias("code")).distinct()
+    missing = used.filter(F.col("code").isNotNull()).distinct().join(known, ["name", "code"], "left_anti")
+    return missing.groupBy("file", "name").agg(F.sort_array(F.collect_list("code")).alias("missing_codes"))

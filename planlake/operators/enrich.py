@@ -34,17 +34,25 @@ class Lookups:
 
     meta: DataFrame
     enum: DataFrame
+    own_file: bool = False
 
 
-def lookups(dictionary: DataFrame) -> Lookups:
+def lookups(dictionary: DataFrame, own_file: bool = False) -> Lookups:
     """Metadata and code lookups of the dictionary.
 
-    The planner broadcasts them while their size in bytes allows it, and joins
-    by shuffle otherwise.
+    With ``own_file`` a field is described only by entries of its own file,
+    named with or without '.txt', and each code keeps one meaning there: the
+    first in byte order.  The planner broadcasts the lookups while their size in
+    bytes allows it, and joins by shuffle otherwise.
     """
+    if own_file:
+        dictionary = dictionary.withColumn("file", F.concat(F.regexp_replace(F.lower("file"), r"\.txt$", ""), F.lit(".txt")))
     meta = dict_meta(dictionary)
     enum = dict_enum(dictionary).filter(F.col("code_canon").isNotNull())
-    return Lookups(meta, enum)
+    if own_file:
+        first = F.min(F.struct(F.col("code_values").isNull().alias("unexplained"), "code_values", "code")).alias("first")
+        enum = enum.groupBy("dict_file", "name", "code_canon").agg(first).select("dict_file", "name", "code_canon", "first.*")
+    return Lookups(meta, enum, own_file)
 
 
 def join_meta(long: DataFrame, meta: DataFrame, prefix: str = "bendict_") -> DataFrame:
@@ -90,10 +98,9 @@ def enrich_long(
     prefix: str = "bendict_",
     use_placeholder: bool = True,
     placeholder: str = "novalue",
-    match_file: bool = False,
 ) -> DataFrame:
     """Long rows -> the eleven silver columns (dictionary fields first)."""
-    joined = join_enum(join_meta(long, lk.meta, prefix), lk.enum, prefix, match_file=match_file)
+    joined = join_enum(join_meta(long, lk.meta, prefix), lk.enum, prefix, match_file=lk.own_file)
 
     def fill(c):
         return fill_placeholder(F.col(c), placeholder, use_placeholder).alias(c)
@@ -114,8 +121,7 @@ def enrich_table(
     prefix: str = "bendict_",
     use_placeholder: bool = True,
     placeholder: str = "novalue",
-    match_file: bool = False,
 ) -> DataFrame:
     """Silver rows of one bronze table: unpivot, canonicalise, join both lookups, fill."""
     long = unpivot_long(df, f"{table.lower()}.txt")
-    return enrich_long(long, lk, prefix, use_placeholder, placeholder, match_file)
+    return enrich_long(long, lk, prefix, use_placeholder, placeholder)

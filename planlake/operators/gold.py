@@ -15,9 +15,11 @@ from planlake.functions.ids import ID_COLUMNS, split_bid_id
 from planlake.functions.values import amount, clean_col_name
 
 PLAN_MASTER_SOURCE = "pbp_section_a_enriched"
+# The gold tables' column for the dictionary's question about a field.
+QUESTION = "bendict_json_question"
 
-PLAN_MASTER_COLUMNS = (*ID_COLUMNS, "source_table", "col_name", "raw_value", "bendict_json_question")
-SERVICES_COLUMNS = (*ID_COLUMNS, "source_table", "col_name", "bendict_json_question", "raw_value")
+PLAN_MASTER_COLUMNS = (*ID_COLUMNS, "source_table", "col_name", "raw_value", QUESTION)
+SERVICES_COLUMNS = (*ID_COLUMNS, "source_table", "col_name", QUESTION, "raw_value")
 COSTSHARING_COLUMNS = (
     *ID_COLUMNS, "service_category", "col_name", "coverage_type", "metric", "unit", "raw_value",
 )
@@ -32,11 +34,6 @@ GOLD_COLUMNS = {
 }
 
 
-def tag_source(enriched: DataFrame, table: str) -> DataFrame:
-    """Silver rows of one enriched table with source_table = its name."""
-    return enriched.withColumn("source_table", F.lit(table))
-
-
 def plan_master(silver: DataFrame) -> DataFrame:
     """Section A's silver rows with split ids: the plan header facts, still long."""
     return silver.filter(F.col("source_table") == PLAN_MASTER_SOURCE).select(
@@ -53,7 +50,7 @@ def plan_services_long(silver: DataFrame) -> DataFrame:
 CLASSIFIED = ("plan_costsharing", "plan_limits")
 
 
-def field_classes(silver: DataFrame) -> DataFrame:
+def field_classes(silver: DataFrame, strict: bool = False) -> DataFrame:
     """coverage_type, metric and unit of each distinct field name (``_field``) of ``silver``.
 
     Field names are a schema-bounded domain, so the classifiers run once per
@@ -63,9 +60,9 @@ def field_classes(silver: DataFrame) -> DataFrame:
     names = silver.select(F.col("col_name").alias("_field")).distinct()
     return names.select(
         "_field",
-        coverage_type("_field").alias("coverage_type"),
-        metric("_field").alias("metric"),
-        unit("_field").alias("unit"),
+        coverage_type("_field", strict).alias("coverage_type"),
+        metric("_field", strict).alias("metric"),
+        unit("_field", strict).alias("unit"),
     )
 
 
@@ -139,16 +136,6 @@ def plan_master_wide(master: DataFrame, fields) -> DataFrame:
     )
 
 
-def section_routing(costsharing: DataFrame, excluded=(PLAN_MASTER_SOURCE,)) -> DataFrame:
-    """Cost-sharing rows of the benefit sections only (plan-header rows left out)."""
-    return costsharing.filter(~F.col("service_category").isin(*excluded))
-
-
-def lookup_costsharing(costsharing: DataFrame, contract_id: str, coverage: str) -> DataFrame:
-    """One contract's cost-sharing rows of one coverage type (ids compared exactly)."""
-    return costsharing.filter((F.col("contract_id") == contract_id) & (F.col("coverage_type") == coverage))
-
-
 def busiest_contract(costsharing: DataFrame) -> DataFrame:
     """One row: the contract_id with the most cost-sharing rows (ties: smallest id).
 

@@ -19,17 +19,3 @@ def replace_by_key(base: DataFrame, update: DataFrame, key: str = "bid_id") -> D
     kept = keyed.join(keys, keyed[key] == keys["_k"], "left_anti").unionByName(base.filter(F.col(key).isNull()))
     return kept.unionByName(update, allowMissingColumns=True)
 
-
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row: rows and an order-independent sum of row hashes of a table.
-
-    Two tables with equal fingerprints have the same columns in the same order
-    and hold the same multiset of rows, up to hash collisions; a partial sum per
-    task runs before the single final sum.  Which cells are NULL is hashed too,
-    as a hash of the values alone skips them.
-    """
-    cells = [F.col(f"`{c}`") for c in df.columns]
-    filled = F.concat(F.lit(""), *[F.when(c.isNull(), "0").otherwise("1") for c in cells])
-    total = F.coalesce(F.sum(F.xxhash64(filled, *cells).cast("decimal(38,0)")), F.lit(0)).cast("string")
-    header = F.xxhash64(F.lit("\t".join(df.columns))).cast("string")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.concat_ws(" ", header, total).alias("hash_sum"))

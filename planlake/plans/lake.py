@@ -2,37 +2,42 @@
 
 Tables are Spark-managed parquet tables in databases created with an explicit
 LOCATION, so their files sit under ``Config.root`` (a shared folder on a
-cluster) and survive the session.  Writers never overwrite a table that the
-same plan reads.
+cluster) and survive the session.  Readers reach them through views.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from planlake.config import Config
+from planlake.operators.unpivot import quote
 from planlake.sources.tables import list_tables, try_table
 
+# The database of stored table versions.
+STORE = "store"
+
 _IDS = "contract_id string, plan_number string, segment_id string, full_bid_id string"
-# The audit logs and gold tables: (layer, table, columns, partition column).
-# Gold tables are partitioned by their source table, which Spark stores last.
+# The audit logs and gold tables: (layer, table, columns in the order that readers see, partition column).
 FIXED_TABLES = (
     ("audit", "load_log", "timestamp timestamp, step string, source_file string, output_table string, "
      "action string, status string, row_count bigint, error_message string", None),
     ("audit", "validation_log", "timestamp timestamp, layer string, table_name string, test_name string, "
      "status string, details string", None),
-    ("gold", "plan_master", f"{_IDS}, col_name string, raw_value string, bendict_json_question string, "
-     "last_updated timestamp, source_table string", "source_table"),
-    ("gold", "plan_services_long", f"{_IDS}, col_name string, bendict_json_question string, raw_value string, "
-     "last_updated timestamp, source_table string", "source_table"),
-    ("gold", "plan_costsharing", f"{_IDS}, col_name string, coverage_type string, metric string, unit string, "
-     "raw_value string, last_updated timestamp, service_category string", "service_category"),
-    ("gold", "plan_limits", f"{_IDS}, col_name string, limit_type string, raw_value string, "
-     "last_updated timestamp, service_category string", "service_category"),
+    ("gold", "plan_master", f"{_IDS}, source_table string, col_name string, raw_value string, "
+     "bendict_json_question string, last_updated timestamp", "source_table"),
+    ("gold", "plan_services_long", f"{_IDS}, source_table string, col_name string, bendict_json_question string, "
+     "raw_value string, last_updated timestamp", "source_table"),
+    ("gold", "plan_costsharing", f"{_IDS}, service_category string, col_name string, coverage_type string, "
+     "metric string, unit string, raw_value string, last_updated timestamp", "service_category"),
+    ("gold", "plan_limits", f"{_IDS}, service_category string, col_name string, limit_type string, "
+     "raw_value string, last_updated timestamp", "service_category"),
 )
+_ORDER = {(layer, table): [c.split()[0] for c in columns.split(", ")] for layer, table, columns, _ in FIXED_TABLES}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -61,7 +66,12 @@ def new_lake(spark: SparkSession, name: str = "planlake", **options) -> "Lake":
 
 
 class Lake:
-    """The bronze, silver, gold and audit databases of one configuration."""
+    """The bronze, silver, gold and audit databases of one configuration.
+
+    Readers find a view per table in these databases.  The rows lie in a
+    database of stored tables, one for each version of a table, and a view
+    moves to a new version in a single step.
+    """
 
     def __init__(self, spark: SparkSession, cfg: Config):
         self.spark = spark
@@ -69,13 +79,14 @@ class Lake:
 
     def ensure(self) -> None:
         """Create the layer databases and the fixed-schema audit and gold tables, if absent."""
-        for layer in self.cfg.layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.cfg.db(layer)}` LOCATION '{self.cfg.root}/{self.cfg.db(layer)}'"
-            )
+        for db in map(self.cfg.db, (*self.cfg.layers, STORE)):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.cfg.root}/{db}'")
         for layer, table, columns, partition in FIXED_TABLES:
-            part = f" PARTITIONED BY ({partition})" if partition else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({columns}) USING parquet{part}")
+            if not self.exists(layer, table):
+                part = f" PARTITIONED BY ({partition})" if partition else ""
+                stored = self._new_version(layer, table)
+                self.spark.sql(f"CREATE TABLE {self.name(STORE, stored)} ({columns}) USING parquet{part}")
+                self.show(layer, table, stored)
 
     def try_table(self, layer: str, table: str) -> DataFrame | None:
         """The table, or None when it does not exist or cannot be opened."""
@@ -93,25 +104,77 @@ class Lake:
     def tables(self, layer: str) -> list[str]:
         return list_tables(self.spark, self.cfg.db(layer))
 
-    def overwrite(self, layer: str, table: str, df: DataFrame, partition_by=None) -> None:
-        """Replace the table, schema included.
+    def stored(self, layer: str, table: str) -> str:
+        """The stored table that holds the rows readers see, for jobs that change it in place."""
+        return self.name(STORE, self._versions(layer, table)["stored"])
 
-        The rows go to a new table first, which then takes the old one's name,
-        so a write that fails leaves the old table as it was.
+    def overwrite(self, layer: str, table: str, df: DataFrame, partition_by=None) -> int:
+        """Replace the table, schema included; the number of rows, counted as they are written.
+
+        ``df`` may read the table that it replaces.  Readers see the old version
+        until the new one is complete, and a write that fails leaves it as it
+        was.  The version before stays until the next replacement, so that
+        queries which have started on it can end.
+        """
+        stored = self._new_version(layer, table)
+        writer = {"partitionBy": partition_by} if partition_by else {}
+        rows = _counted(df, lambda out: out.write.saveAsTable(self.name(STORE, stored), format="parquet", **writer))
+        old = self._versions(layer, table)
+        self.show(layer, table, stored, old.get("stored"))
+        if old.get("previous"):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(STORE, old['previous'])}")
+        return rows
+
+    def append(self, layer: str, table: str, df: DataFrame) -> int:
+        """Add rows, matching columns by name; the number of rows added.
+
+        Columns that the table lacks are added to it, and are NULL in its older
+        rows; those that ``df`` lacks are NULL in the new ones.
         """
-        staged = self.name(layer, f"{table}__{uuid.uuid4().hex[:8]}")
-        w = df.write.format("parquet")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.saveAsTable(staged)
-        self.drop(layer, table)
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.name(layer, table)}")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name(layer, table)}")  # a rename forgets the partitions
-
-    def append(self, layer: str, table: str, df: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        df.write.mode("append").format("parquet").saveAsTable(self.name(layer, table))
+        versions = self._versions(layer, table)
+        target = self.name(STORE, versions["stored"])
+        known = {c.lower() for c in self.spark.table(target).columns}
+        added = [f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(added)})")
+            self.show(layer, table, **versions)
+        own = {c.lower(): c for c in df.columns}
+        columns = [
+            (F.col(quote(own[f.name.lower()])) if f.name.lower() in own else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.spark.table(target).schema
+        ]
+        return _counted(df.select(*columns), lambda out: out.write.insertInto(target))
 
     def drop(self, layer: str, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+        versions = self._versions(layer, table)
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name(layer, table)}")
+        for stored in versions.values():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(STORE, stored)}")
+
+    def _new_version(self, layer: str, table: str) -> str:
+        return f"{layer}_{table}__{uuid.uuid4().hex[:8]}"
+
+    def _versions(self, layer: str, table: str) -> dict[str, str]:
+        """The stored tables of the current version and, if there is one, the previous."""
+        if not self.exists(layer, table):
+            return {}
+        properties = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()))
+        return {k: properties[k] for k in ("stored", "previous") if k in properties}
+
+    def show(self, layer: str, table: str, stored: str, previous: str | None = None) -> None:
+        """Point the table's view at a stored version, columns in their documented order."""
+        columns = self.spark.table(self.name(STORE, stored)).columns
+        first = [c for c in _ORDER.get((layer, table), []) if c in columns]
+        columns = [*first, *(c for c in columns if c not in first)]
+        properties = f"'stored' = '{stored}'" + (f", 'previous' = '{previous}'" if previous else "")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ({properties}) "
+            f"AS SELECT {', '.join(map(quote, columns))} FROM {self.name(STORE, stored)}"
+        )
+
+
+def _counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write ``df`` and return its number of rows, which the writing tasks count."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]

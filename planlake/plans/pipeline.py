@@ -16,17 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators import quality as q
-from planlake.operators.merge import fingerprint, replace_by_key
-from planlake.operators.enrich import enrich_table, lookups
-from planlake.operators.gold import CLASSIFIED, GOLD_BUILDERS, GOLD_COLUMNS, GOLD_SOURCE_COLUMN, field_classes, with_field_classes
+from planlake.operators.merge import replace_by_key
+from planlake.operators.enrich import enrich_table, enriched_columns, lookups
+from planlake.operators.gold import (
+    CLASSIFIED,
+    GOLD_BUILDERS,
+    GOLD_SOURCE_COLUMN,
+    QUESTION,
+    field_classes,
+    with_field_classes,
+)
 from planlake.operators.silver import enriched_name
 from planlake.operators.unpivot import union_all
 from planlake.plans.audit import LOAD_LOG, VALIDATION_LOG, error_text, load_rows, stamp_checks
 from planlake.plans.integrity import is_quarantined, quarantine_rows
 from planlake.plans.lake import Lake
-from planlake.plans.silver import ENRICHED_COLUMNS
 from planlake.sources.catalog import bronze_name_of, enriched_tables, silver_candidates
 from planlake.sources.landing import list_landing, read_tsv, table_name_of_file
+from planlake.sources.tables import files_key
 
 BRONZE_STEP, SILVER_STEP, GOLD_STEP = "bronze_ingest", "silver_enrich", "gold_build"
 SILVER_START = "silver_enrich_start"
@@ -91,8 +98,7 @@ def ingest_landing(lake: Lake, folder: str, infer: bool = True, paths=None, run_
         name = table_name_of_file(path)
         file_name = path.rstrip("/").split("/")[-1]
         try:
-            lake.overwrite("bronze", name, read_tsv(lake.spark, path, infer=infer))
-            n = lake.table("bronze", name).count()
+            n = lake.overwrite("bronze", name, read_tsv(lake.spark, path, infer=infer))
             return (BRONZE_STEP, file_name, name, "overwrite", "SUCCESS", n, None)
         except Exception as exc:  # one bad file must not stop the others
             return (BRONZE_STEP, file_name, name, "overwrite", "FAILED", 0, error_text(exc))
@@ -107,8 +113,7 @@ def load_bronze(lake: Lake, tables: dict[str, DataFrame], run_ts=None) -> DataFr
 
     def load(name, df):
         try:
-            lake.overwrite("bronze", name, df)
-            return (BRONZE_STEP, name, name, "overwrite", "SUCCESS", lake.table("bronze", name).count(), None)
+            return (BRONZE_STEP, name, name, "overwrite", "SUCCESS", lake.overwrite("bronze", name, df), None)
         except Exception as exc:
             return (BRONZE_STEP, name, name, "overwrite", "FAILED", 0, error_text(exc))
 
@@ -136,7 +141,7 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
     else:
         names = silver_candidates(lake.tables("bronze")) if tables is None else list(tables)
         frames = {n: None for n in names}
-    lk = lookups(dictionary)
+    lk = lookups(dictionary, cfg.own_file)
 
     def enrich(name, df):
         out = enriched_name(name)
@@ -144,8 +149,7 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
         try:
             bronze = df if df is not None else lake.table("bronze", name)
             enriched = enrich_table(bronze, name, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder)
-            lake.overwrite("silver", out, enriched)
-            n = lake.table("silver", out).count()
+            n = lake.overwrite("silver", out, enriched)
             return (SILVER_STEP, source, target, "overwrite", "SUCCESS", n, None)
         except Exception as exc:  # one bad table must not stop the others
             return (SILVER_STEP, source, target, "overwrite", "FAILED", 0, error_text(exc))
@@ -154,78 +158,94 @@ def enrich_bronze(lake: Lake, dictionary: DataFrame, tables=None, run_ts=None) -
 
 
 def silver_union(lake: Lake, sources=None) -> DataFrame | None:
-    """All enriched tables (or ``sources``) unioned, each row tagged with its table."""
+    """All enriched tables (or ``sources``) unioned, each row tagged with its table.
+
+    The question has the name that the gold tables give it, whatever the dictionary prefix.
+    """
     names = enriched_tables(lake.tables("silver")) if sources is None else list(sources)
     parts = [lake.table("silver", n).withColumn("source_table", F.lit(n)) for n in names]
-    return union_all(parts) if parts else None
+    return union_all(parts).withColumnRenamed(f"{lake.cfg.prefix}json_question", QUESTION) if parts else None
 
 
 # ---------------------------------------------------------------- gold
 
 
-def gold_table(lake: Lake, name: str) -> DataFrame:
-    """A gold table in its published column order (the partition column is stored last)."""
-    return lake.table("gold", name).select(*GOLD_COLUMNS[name], "last_updated")
+def gold_rows(silver: DataFrame, tables=None, sections=None, strict: bool = False) -> dict[str, DataFrame]:
+    """The rows of each gold table (or of ``tables``) from silver rows tagged with their source table.
+
+    ``sections`` names the benefit files that a gold table takes (default: all).
+    The classes of field names are computed once, stored in the checkpoint folder
+    and shared by every table that needs them.
+    """
+    chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
+    classified = silver
+    if any(n in CLASSIFIED for n in chosen):
+        classified = with_field_classes(silver, field_classes(silver, strict).checkpoint())
+
+    def rows(name: str, build) -> DataFrame:
+        source = classified if name in CLASSIFIED else silver
+        if sections and name in sections:
+            source = source.filter(F.col("source_table").isin(*map(enriched_name, sections[name])))
+        return build(source)
 
+    return {n: rows(n, b) for n, b in chosen.items()}
 
-def build_gold(lake: Lake, mode: str = "overwrite", sources=None, tables=None, run_ts=None) -> DataFrame:
+
+def build_gold(
+    lake: Lake, mode: str = "overwrite", sources=None, tables=None, run_ts=None, sections=None, strict: bool = False, rows=None
+) -> DataFrame:
     """Publish the four gold tables from the enriched tables.
 
     mode 'overwrite' (default) replaces each table, so a re-run leaves it as
     after one run; ``sources`` then replaces only those source tables' rows
     (dynamic partition overwrite: gold tables are partitioned by their source
     column).  mode 'append' adds rows to plan_services_long, plan_costsharing
-    and plan_limits on each run and overwrites plan_master; appended columns
-    the table lacks are merged in.  ``tables`` publishes only some of the
-    four.  Returns this run's load-log rows.
+    and plan_limits on each run and overwrites plan_master; columns that a table
+    lacks are added to it.  ``tables`` publishes only some of the four,
+    ``sections`` and ``strict`` are those of :func:`gold_rows` and
+    :func:`field_classes`.  ``rows`` gives tables' rows that are built already,
+    by name.  Returns this run's load-log rows.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown gold mode {mode!r}")
     run_ts = run_ts or _now()
     spark = lake.spark
-    silver = silver_union(lake, sources)
-    chosen = {n: b for n, b in GOLD_BUILDERS.items() if tables is None or n in tables}
-    classified = failure = None
-    if silver is not None and any(n in CLASSIFIED for n in chosen):
-        try:
-            # The field classes are computed once, stored in the checkpoint folder
-            # and shared by every table that needs them.
-            classified = with_field_classes(silver, field_classes(silver).checkpoint())
-        except Exception as exc:
-            failure = exc  # logged for each table that needs the classes
-
-    def publish(name, build):
+    names = [n for n in GOLD_BUILDERS if n in (rows or tables or GOLD_BUILDERS)]
+    built, failure = dict(rows or {}), ValueError("no enriched tables to build from")
+    try:
+        silver = None if rows else silver_union(lake, sources)
+        if silver is not None:
+            built = gold_rows(silver, names, sections, strict)
+    except Exception as exc:
+        failure = exc  # logged for each table
+
+    def publish(name):
         part = GOLD_SOURCE_COLUMN[name]
-        target = f"gold.{name}"
+        action = "append" if mode == "append" and name != "plan_master" else "overwrite"
         try:
-            if silver is None:
-                raise ValueError("no enriched tables to build from")
-            if failure and name in CLASSIFIED:
+            if name not in built:
                 raise failure
-            rows = build(classified if name in CLASSIFIED else silver).withColumn("last_updated", F.lit(run_ts).cast("timestamp"))
-            ordered = rows.select(*[c for c in rows.columns if c != part], part)
-            action = "overwrite"
-            if mode == "append" and name != "plan_master" and lake.exists("gold", name):
-                action = "append"
-                _append_merging(lake, name, ordered, part)
-            elif sources is not None and lake.exists("gold", name):
+            stamped = built[name].withColumn("last_updated", F.lit(run_ts).cast("timestamp"))
+            if action == "append":
+                n = lake.append("gold", name, stamped)
+            elif sources is not None:
+                target = lake.stored("gold", name)
                 with _dynamic_overwrite(spark):
-                    ordered.select(*lake.table("gold", name).columns).write.insertInto(lake.name("gold", name), overwrite=True)
+                    stamped.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
                 # The insert replaces only partitions that have rows; a source left without any loses its old ones here.
-                left = {r[0] for r in ordered.select(part).distinct().collect()}
+                left = {r[0] for r in stamped.select(part).distinct().collect()}
                 for source in set(sources) - left:
-                    spark.sql(f"ALTER TABLE {lake.name('gold', name)} DROP IF EXISTS PARTITION ({part} = '{source}')")
+                    spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({part} = '{source}')")
+                n = lake.table("gold", name).count()
             else:
-                lake.overwrite("gold", name, ordered, partition_by=[part])
-            n = rows.count() if action == "append" else lake.table("gold", name).count()
-            return (GOLD_STEP, "silver", target, action, "SUCCESS", n, None)
+                n = lake.overwrite("gold", name, stamped, partition_by=[part])
+            return (GOLD_STEP, "silver", f"gold.{name}", action, "SUCCESS", n, None)
         except Exception as exc:
-            return (GOLD_STEP, "silver", target, mode, "FAILED", 0, error_text(exc))
+            return (GOLD_STEP, "silver", f"gold.{name}", action, "FAILED", 0, error_text(exc))
 
     # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
-    tasks = [lambda n=n, b=b: publish(n, b) for n, b in chosen.items()]
     with _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", CONCURRENT_FILE_WRITERS):
-        return _run(lake, tasks, run_ts, together=sources is None)
+        return _run(lake, [lambda n=n: publish(n) for n in names], run_ts, together=sources is None)
 
 
 class _session_setting:
@@ -256,22 +276,6 @@ def _dynamic_overwrite(spark):
 CONCURRENT_FILE_WRITERS = "16"
 
 
-def _append_merging(lake: Lake, name: str, rows: DataFrame, part: str) -> None:
-    existing = lake.table("gold", name)
-    new_cols = [c for c in rows.columns if c not in existing.columns]
-    if not new_cols:
-        rows.select(*existing.columns).write.insertInto(lake.name("gold", name))
-        return
-    # The table gains columns: write old and new rows together to a staging
-    # table first (never overwrite a table the same plan reads), then swap.
-    staging = f"{name}__merge"
-    merged = existing.unionByName(rows, allowMissingColumns=True)
-    merged = merged.select(*[c for c in merged.columns if c != part], part)
-    lake.overwrite("gold", staging, merged, partition_by=[part])
-    lake.overwrite("gold", name, lake.table("gold", staging), partition_by=[part])
-    lake.drop("gold", staging)
-
-
 # ---------------------------------------------------------------- validation
 
 
@@ -350,9 +354,25 @@ def gold_counts(lake: Lake) -> DataFrame:
     return union_all(parts)
 
 
+def gold_class_counts(lake: Lake, strict: bool = False) -> DataFrame:
+    """Rows per gold table, source table and the three classes of their field.
+
+    Rows are counted per field name first, so that only names are classed.
+    """
+    parts = [
+        lake.table("gold", name).groupBy(F.col(GOLD_SOURCE_COLUMN[name]).alias("source_table"), "col_name").agg(
+            F.count(F.lit(1)).alias("n")
+        ).withColumn("gold_table", F.lit(name))
+        for name in GOLD_BUILDERS
+    ]
+    counts = union_all(parts)
+    classed = with_field_classes(counts, field_classes(counts, strict))
+    return classed.groupBy("gold_table", "source_table", "coverage_type", "metric", "unit").agg(F.sum("n").alias("row_count"))
+
+
 def enriched_union(lake: Lake) -> DataFrame:
     """The rows of every enriched table, eleven silver columns, no source tag."""
-    return union_all([lake.table("silver", t).select(*ENRICHED_COLUMNS) for t in enriched_tables(lake.tables("silver"))])
+    return union_all([lake.table("silver", t).select(*enriched_columns(lake.cfg.prefix)) for t in enriched_tables(lake.tables("silver"))])
 
 
 def last_silver_run(lake: Lake) -> datetime | None:
@@ -372,61 +392,46 @@ def enriched_in(lake: Lake, run_ts: datetime) -> set[str]:
 SOURCE_STATE = "silver_sources"
 
 
-def replace_table(lake: Lake, layer: str, table: str, df: DataFrame) -> None:
-    """Overwrite a table with rows that may be derived from it.
-
-    The rows are written to a staging table first, so the overwrite never
-    reads the table it replaces.
-    """
-    staging = f"{table}__staging"
-    lake.overwrite(layer, staging, df)
-    lake.overwrite(layer, table, lake.table(layer, staging))
-    lake.drop(layer, staging)
-
-
 def upsert_bronze(lake: Lake, table: str, update: DataFrame, key: str = "bid_id", run_ts=None) -> DataFrame:
     """Merge a resubmitted file into a bronze table: every resubmitted plan's rows are replaced."""
     run_ts = run_ts or _now()
-    replace_table(lake, "bronze", table, replace_by_key(lake.table("bronze", table), update, key))
-    n = lake.table("bronze", table).count()
+    n = lake.overwrite("bronze", table, replace_by_key(lake.table("bronze", table), update, key))
     return _run(lake, [lambda: (BRONZE_STEP, table, table, "merge", "SUCCESS", n, None)], run_ts)
 
 
-def bronze_fingerprints(lake: Lake, tables) -> DataFrame:
-    """table_name, rows, hash_sum of each named bronze table."""
-    return union_all([fingerprint(lake.table("bronze", t)).select(F.lit(t).alias("table_name"), "*") for t in tables])
+def bronze_versions(lake: Lake, tables) -> dict[str, str]:
+    """The key of each bronze table's files: it changes whenever the table is written."""
+    return {t: files_key(lake.table("bronze", t)) for t in tables}
 
 
-def record_sources(lake: Lake, tables, run_ts=None) -> None:
-    """Remember the fingerprints of the bronze tables silver was last built from."""
-    run_ts = run_ts or _now()
-    current = bronze_fingerprints(lake, tables).withColumn("recorded", F.lit(run_ts).cast("timestamp"))
-    if lake.exists("audit", SOURCE_STATE):
-        old = lake.table("audit", SOURCE_STATE).join(current.select("table_name"), "table_name", "left_anti")
-        replace_table(lake, "audit", SOURCE_STATE, old.unionByName(current))
-    else:
-        lake.overwrite("audit", SOURCE_STATE, current)
+def record_sources(lake: Lake, versions: dict[str, str], run_ts=None) -> None:
+    """Remember which versions of the bronze tables silver was last built from."""
+    rows = [(t, key, run_ts or _now()) for t, key in versions.items()]
+    recorded = lake.spark.createDataFrame(rows, "table_name string, files_key string, recorded timestamp")
+    write = lake.append if lake.exists("audit", SOURCE_STATE) else lake.overwrite
+    write("audit", SOURCE_STATE, recorded)
 
 
 def changed_tables(lake: Lake) -> list[str]:
-    """Candidate bronze tables whose fingerprint differs from the one silver was built from."""
-    names = silver_candidates(lake.tables("bronze"))
-    current = bronze_fingerprints(lake, names)
-    if not lake.exists("audit", SOURCE_STATE):
-        return names
-    seen = lake.table("audit", SOURCE_STATE).select("table_name", F.col("rows").alias("_r"), F.col("hash_sum").alias("_h"))
-    diff = current.join(seen, "table_name", "left").filter(
-        F.col("_r").isNull() | (F.col("rows") != F.col("_r")) | (F.col("hash_sum") != F.col("_h"))
-    )
-    return sorted(r.table_name for r in diff.select("table_name").collect())
+    """Candidate bronze tables written since silver was built from them, told by their files' names alone."""
+    current = bronze_versions(lake, silver_candidates(lake.tables("bronze")))
+    seen = {}
+    if lake.exists("audit", SOURCE_STATE):
+        latest = lake.table("audit", SOURCE_STATE).groupBy("table_name").agg(F.max_by("files_key", "recorded"))
+        seen = dict(map(tuple, latest.collect()))
+    return sorted(t for t, key in current.items() if seen.get(t) != key)
 
 
 def enrich_and_record(lake: Lake, dictionary: DataFrame, tables=None) -> DataFrame:
-    """:func:`enrich_bronze`, then record the fingerprints of the tables enriched successfully."""
+    """:func:`enrich_bronze`, then record the versions of the tables enriched successfully.
+
+    The versions are taken first: a table written meanwhile counts as changed.
+    """
+    versions = bronze_versions(lake, silver_candidates(lake.tables("bronze")) if tables is None else tables)
     log = enrich_bronze(lake, dictionary, tables)
-    done = [r.source_file.split(".", 1)[1] for r in log.filter(F.col("status") == "SUCCESS").select("source_file").collect()]
+    done = {r.source_file.split(".", 1)[1] for r in log.filter(F.col("status") == "SUCCESS").select("source_file").collect()}
     if done:
-        record_sources(lake, done)
+        record_sources(lake, {t: key for t, key in versions.items() if t in done})
     return log
 
 

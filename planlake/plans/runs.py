@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planlake.config import GOLD_SECTIONS, LANDING_TABLES
+from planlake.plans import gold
 from planlake.plans import pipeline as p
 from planlake.plans.lake import Lake, new_lake
-from planlake.config import LANDING_TABLES, SECTION_A
 from planlake.sources.tables import benefit_tables, dictionary_table, landing_tables, read_table_with_positions
 
 
-def enriched_lake(spark: SparkSession, folder: str, use_placeholder: bool = True) -> Lake:
-    """A lake holding the enriched tables of the folder's benefit files."""
-    lake = new_lake(spark, use_placeholder=use_placeholder)
+def enriched_lake(spark: SparkSession, folder: str, **options) -> Lake:
+    """A lake holding the enriched tables of the folder's benefit files (``options``: Config fields)."""
+    lake = new_lake(spark, **options)
     p.enrich_bronze(lake, dictionary_table(spark, folder), tables=benefit_tables(spark, folder))
     return lake
 
@@ -57,37 +58,42 @@ def silver_enrich_without_placeholder(spark: SparkSession, folder: str) -> DataF
     return p.enriched_union(enriched_lake(spark, folder, use_placeholder=False))
 
 
-def _published(spark: SparkSession, folder: str, name: str, sources=None) -> DataFrame:
-    lake = enriched_lake(spark, folder) if sources is None else _lake_of(spark, folder, sources)
-    p.build_gold(lake, tables=[name])
-    return p.gold_table(lake, name).drop("last_updated")
-
-
-def _lake_of(spark, folder, sources) -> Lake:
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     lake = new_lake(spark)
-    tables = benefit_tables(spark, folder)
-    p.enrich_bronze(lake, dictionary_table(spark, folder), tables={t: tables[t] for t in sources})
-    return lake
+    p.build_gold(lake, rows={name: rows})
+    return lake.table("gold", name).drop("last_updated")
 
 
 def gold_plan_master(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich section A, publish plan_master (with its run time), return its rows."""
-    return _published(spark, folder, "plan_master", sources=[SECTION_A])
+    """Publish section A's rows as plan_master (with its run time), return its rows."""
+    return _published(spark, "plan_master", gold.plan_master_rows(spark, folder))
 
 
 def gold_plan_services_long(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich every benefit file, publish plan_services_long, return its rows."""
-    return _published(spark, folder, "plan_services_long")
+    """Publish every benefit file's rows as plan_services_long, return its rows."""
+    return _published(spark, "plan_services_long", gold.services_rows(spark, folder))
 
 
 def gold_plan_costsharing(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich every benefit file, publish plan_costsharing, return its rows."""
-    return _published(spark, folder, "plan_costsharing")
+    """Publish every benefit file's rows as plan_costsharing, return its rows."""
+    return _published(spark, "plan_costsharing", gold.costsharing_rows(spark, folder))
 
 
 def gold_plan_limits(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich every benefit file, publish plan_limits, return its rows."""
-    return _published(spark, folder, "plan_limits")
+    """Publish the benefit files' limit fields as plan_limits, return its rows; other fields aren't read."""
+    return _published(spark, "plan_limits", gold.limit_rows(spark, folder))
+
+
+def gold_build_by_section(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each gold table from the benefit files meant for it, field names classed strictly; rows per class."""
+    lake = enriched_lake(spark, folder)
+    p.build_gold(lake, sections=GOLD_SECTIONS, strict=True)
+    return p.gold_class_counts(lake, strict=True)
+
+
+def silver_enrich_same_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one enriched table per benefit file, decoded by its own dictionary entries; return their rows."""
+    return p.enriched_union(enriched_lake(spark, folder, own_file=True))
 
 
 def bid_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:

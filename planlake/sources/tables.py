@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planlake.config import AREA_TABLE, BENEFIT_TABLES, DICTIONARY_TABLE, LANDING_TABLES
+from planlake.config import AREA_TABLE, BENEFIT_TABLES, DICTIONARY_TABLE, LANDING_TABLES, RENEWED_TABLES
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +31,11 @@ def landing_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return read_tables(spark, folder, LANDING_TABLES)
 
 
+def next_year_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Next plan year's benefit files, each under the name of the file that it replaces."""
+    return {t: read_table(spark, folder, t.replace("pbp_", "next_", 1)) for t in RENEWED_TABLES}
+
+
 def area_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, AREA_TABLE)
 
@@ -47,6 +54,15 @@ def try_table(spark: SparkSession, fq_name: str) -> DataFrame | None:
         return None
 
 
+def files_key(df: DataFrame) -> str:
+    """A key of the data files a table consists of, from their names alone.
+
+    Spark never changes a written file and names each anew, so a table whose
+    key is the same holds the same rows.  No cell is read.
+    """
+    return hashlib.sha256("\n".join(sorted(df.inputFiles())).encode()).hexdigest()
+
+
 def list_tables(spark: SparkSession, db: str) -> list[str]:
     """Names of the tables of one catalog database (none if it does not exist)."""
     if not spark.catalog.databaseExists(db):

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from planlake.operators.enrich import enrich_table, lookups
+from planlake.operators.enrich import enrich_table, enriched_columns, lookups
 from planlake.operators.silver import enriched_name
-from planlake.plans.lake import Lake
-from planlake.plans.silver import ENRICHED_COLUMNS
+from planlake.plans.lake import STORE, Lake
+
+
+def _stored(table: str) -> str:
+    """The stored table that the stream adds its files to."""
+    return f"silver_{enriched_name(table)}__stream"
 
 
 def start_enrich_stream(lake: Lake, source: str, schema, table: str, lk, checkpoint: str):
@@ -21,15 +25,16 @@ def start_enrich_stream(lake: Lake, source: str, schema, table: str, lk, checkpo
     """
     cfg = lake.cfg
     rows = lake.spark.readStream.schema(schema).parquet(source)
-    enriched = enrich_table(rows, table, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder).select(*ENRICHED_COLUMNS)
+    enriched = enrich_table(rows, table, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder).select(*enriched_columns(cfg.prefix))
     return (
         enriched.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(lake.name("silver", enriched_name(table)), format="parquet")
+        .toTable(lake.name(STORE, _stored(table)), format="parquet")
     )
 
 
 def enrich_stream(lake: Lake, source: str, schema, table: str, dictionary: DataFrame, checkpoint: str) -> None:
     """Enrich what has arrived in ``source`` for one table, then stop."""
     start_enrich_stream(lake, source, schema, table, lookups(dictionary), checkpoint).awaitTermination()
-    lake.spark.catalog.refreshTable(lake.name("silver", enriched_name(table)))
+    lake.spark.catalog.refreshTable(lake.name(STORE, _stored(table)))
+    lake.show("silver", enriched_name(table), _stored(table))

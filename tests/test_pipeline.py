@@ -12,7 +12,7 @@ from planlake.streaming.landing import ingest_arrivals, loaded_files
 
 
 def gold_rows(lake, name):
-    return sorted(map(str, p.gold_table(lake, name).drop("last_updated").collect()))
+    return sorted(map(str, lake.table("gold", name).drop("last_updated").collect()))
 
 
 def test_rerun_is_idempotent(spark, small):

@@ -1,7 +1,7 @@
 """Table replacement, change detection and landing listing."""
 
 import pytest
-from planlake.operators.merge import fingerprint
+from planlake.plans import pipeline as p
 from planlake.plans.lake import new_lake
 from planlake.sources.landing import list_landing
 from pyspark.sql import functions as F
@@ -18,15 +18,43 @@ def test_a_failed_rewrite_keeps_the_old_table(spark):
     assert lake.tables("silver") == ["t"]
 
 
-def test_fingerprint_sees_moved_values_new_columns_and_new_names(spark):
-    def of(rows, schema):
-        return tuple(fingerprint(spark.createDataFrame(rows, schema)).first())
-
-    base = of([("x", None), ("y", "z")], "a string, b string")
-    assert base == of([("y", "z"), ("x", None)], "a string, b string")
-    assert base != of([(None, "x"), ("y", "z")], "a string, b string")
-    assert base != of([("x", None), ("y", "z")], "a string, c string")
-    assert base != of([("x", None, None), ("y", "z", None)], "a string, b string, c string")
+def test_readers_never_miss_a_table_that_is_replaced(spark):
+    lake = new_lake(spark, "versions")
+    lake.overwrite("silver", "t", spark.range(3).toDF("a"))
+    started = lake.table("silver", "t")
+    assert lake.overwrite("silver", "t", lake.table("silver", "t").union(started)) == 6
+    assert started.count() == 3 and lake.table("silver", "t").count() == 6
+    lake.overwrite("silver", "t", spark.range(2).toDF("a"))
+    assert len([t for t in lake.tables("store") if t.startswith("silver_t__")]) == 2
+
+
+def test_appended_columns_leave_old_files_as_they_are(spark):
+    lake = new_lake(spark, "append")
+    lake.overwrite("gold", "t", spark.createDataFrame([(1, "x")], "a int, part string"), partition_by=["part"])
+    before = set(lake.table("gold", "t").inputFiles())
+    assert lake.append("gold", "t", spark.createDataFrame([("new", "y", 2)], "b string, part string, A int")) == 1
+    assert before < set(lake.table("gold", "t").inputFiles())
+    assert lake.append("gold", "t", spark.createDataFrame([(3,)], "a int")) == 1
+    assert {(r.a, r.b, r.part) for r in lake.table("gold", "t").collect()} == {(1, None, "x"), (2, "new", "y"), (3, None, None)}
+
+
+def test_gold_tables_have_their_documented_columns(spark):
+    lake = new_lake(spark, "order")
+    ids = ["contract_id", "plan_number", "segment_id", "full_bid_id"]
+    assert lake.table("gold", "plan_limits").columns == [*ids, "service_category", "col_name", "limit_type", "raw_value", "last_updated"]
+    lake.overwrite("gold", "plan_limits", lake.table("gold", "plan_limits"), partition_by=["service_category"])
+    assert lake.table("gold", "plan_limits").columns[4] == "service_category"
+
+
+def test_a_rewritten_table_counts_as_changed(spark):
+    lake = new_lake(spark, "changes")
+    for name in ("pbp_a", "pbp_b"):
+        lake.overwrite("bronze", name, spark.createDataFrame([("H1_001_0", "1")], "bid_id string, pbp_x string"))
+    p.record_sources(lake, p.bronze_versions(lake, ["pbp_a", "pbp_b"]))
+    assert p.changed_tables(lake) == []
+    lake.overwrite("bronze", "pbp_b", lake.table("bronze", "pbp_b"))
+    lake.overwrite("bronze", "pbp_c", lake.table("bronze", "pbp_b"))
+    assert p.changed_tables(lake) == ["pbp_b", "pbp_c"]
 
 
 def test_empty_landing_files_are_listed(spark, tmp_path):
