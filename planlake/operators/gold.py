@@ -136,6 +136,22 @@ def plan_master_wide(master: DataFrame, fields) -> DataFrame:
     )
 
 
+def plan_documents(silver: DataFrame, prefix: str = "bendict_", placeholder: str = "novalue") -> DataFrame:
+    """One document per plan id as stored: its parts, and all its facts with their meanings in a sorted list.
+
+    A fact is a distinct (source_table, col_name, raw_value, meaning); a value
+    with several meanings has one for each.  A plan without values has an empty
+    list.  Each task reduces its rows to distinct facts before they are sent.
+    """
+    fact = F.struct(
+        "source_table", "col_name", "raw_value", F.nullif(f"{prefix}value_decoded", F.lit(placeholder)).alias("meaning")
+    )
+    plans = silver.filter(F.col("bid_id").isNotNull()).groupBy("bid_id").agg(
+        F.sort_array(F.collect_set(F.when(F.col("raw_value") != placeholder, fact))).alias("facts")
+    )
+    return plans.select("bid_id", *split_bid_id("bid_id"), "facts").select("full_bid_id", *ID_COLUMNS[:3], "facts")
+
+
 def busiest_contract(costsharing: DataFrame) -> DataFrame:
     """One row: the contract_id with the most cost-sharing rows (ties: smallest id).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planlake.operators.unpivot import union_all, unpivot_long
 
 # log2 of the sketch's registers: a standard error of 0.8%.  Up to some thousand
 # values the sketch lists their hashes, so small counts are exact but for collisions.
@@ -45,6 +46,26 @@ def profile_silver_approx(silver: DataFrame, bits: int = SKETCH_BITS) -> DataFra
     )
 
 
+def field_sketches(tables: dict[str, DataFrame], bits: int = SKETCH_BITS) -> DataFrame:
+    """What one load of wide tables adds to their profile: rows, null cells and a sketch of values per field."""
+    long = union_all([unpivot_long(df, name) for name, df in tables.items()])
+    return long.groupBy(F.col("filename").alias("table_name"), "col_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("raw_value").isNull()).alias("null_cells"),
+        F.hll_sketch_agg("raw_value", bits).alias("sketch"),
+    )
+
+
+def merged_profile(loads: DataFrame) -> DataFrame:
+    """The profile over all loads, from what each of them added; distinct values have a standard error of 0.8%."""
+    return loads.groupBy("table_name", "col_name").agg(
+        F.count(F.lit(1)).cast("int").alias("loads"),
+        F.sum("rows").alias("rows"),
+        F.sum("null_cells").alias("null_cells"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
+
+
 def header_drift(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Names in a table's header or in its dictionary entries, with where each occurs.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -52,3 +52,23 @@ def load_rows(spark: SparkSession, entries: list[tuple], run_ts: datetime) -> Da
 def stamp_checks(checks: DataFrame, run_ts: datetime) -> DataFrame:
     """Check rows with the run's timestamp in front, in the validation log's column order."""
     return checks.select(F.lit(run_ts).cast("timestamp").alias("timestamp"), "layer", "table_name", "test_name", "status", "details")
+
+
+def load_history(log: DataFrame) -> DataFrame:
+    """Per output table of a load log: its last status, its rows, and how they changed since the load before.
+
+    in_last_run tells whether the latest run has an entry for the table at all.
+    row_count and previous_row_count are those of the last two successful loads;
+    change is their ratio less 1, NULL without a previous load or after an empty one.
+    """
+    last = log.agg(F.max("timestamp").alias("last_run"))
+    before = F.lag("row_count").over(Window.partitionBy("output_table").orderBy("timestamp"))
+    loads = log.filter("status = 'SUCCESS'").withColumn("before", before).groupBy("output_table").agg(
+        F.max_by("row_count", "timestamp").alias("row_count"), F.max_by("before", "timestamp").alias("previous_row_count")
+    )
+    tables = log.groupBy("output_table").agg(F.max("timestamp").alias("latest"), F.max_by("status", "timestamp").alias("last_status"))
+    change = F.try_divide("row_count", "previous_row_count") - 1
+    return tables.crossJoin(last).join(loads, "output_table", "left").select(  # last has one row
+        "output_table", (F.col("latest") == F.col("last_run")).alias("in_last_run"), "last_status",
+        "row_count", "previous_row_count", change.alias("change"),
+    )

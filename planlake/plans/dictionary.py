@@ -136,3 +136,22 @@ def limits_with_period(spark: SparkSession, folder: str) -> DataFrame:
     rows = union_all(parts)
     joined = rows.join(meanings, (rows["per_col"] == meanings["_pname"]) & (rows["period_code"] == meanings["_pcode"]), "left")
     return joined.select("table_name", "bid_id", "count_col", "times", "period_code", "period")
+
+
+def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """A title for every field of the benefit files, and the codes in use that lack a meaning.
+
+    missing_codes is NULL for fields without codes.  Which fields have codes is
+    looked up first (one name per column at most), so only their columns are read.
+    """
+    d, tables = dictionary_table(spark, folder), benefit_tables(spark, folder)
+    names = _header_rows(spark, tables).withColumn("file", F.concat("table_name", F.lit(".txt"))).select("file", "name")
+    coded = d.filter(F.col("codes").isNotNull()).select("name").distinct().join(names, "name", "left_semi")
+    wanted = {r.name for r in coded.collect()}
+    titled = dct.field_titles(names, d)
+    cells = long_rows(tables, keep=lambda c: c in wanted)
+    none = F.when(F.col("name").isin(*wanted), F.array().cast("array<string>"))
+    if cells is None:
+        return titled.withColumn("missing_codes", none)
+    found = titled.join(dct.unexplained_codes(cells, d), ["file", "name"], "left")
+    return found.withColumn("missing_codes", F.coalesce("missing_codes", none))

@@ -24,6 +24,7 @@ from planlake.functions.values import amount
 from planlake.operators import gold as g
 from planlake.operators.enrich import lookups
 from planlake.operators.silver import enriched_name, field_names, file_tag, silver_rows
+from planlake.operators.series import numbered_fields, series_of
 from planlake.operators.unpivot import id_column, union_all, unpivot_long, value_columns
 from planlake.sources.tables import benefit_tables, dictionary_table
 
@@ -155,3 +156,13 @@ def parsed_amounts(spark: SparkSession, folder: str) -> DataFrame:
             parts.append(unpivot_long(df, file_tag(name), only=cols).select("col_name", "raw_value"))
     long = union_all(parts).select("col_name", F.coalesce("raw_value", F.lit("novalue")).alias("raw_value"))
     return long.distinct().select("col_name", "raw_value", amount("raw_value").alias("value"))
+
+
+def plan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested document per plan with all facts of its benefit files and their meanings."""
+    return g.plan_documents(_silver(spark, folder))
+
+
+def benefit_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered fields (tiers, day intervals, services) of each benefit row, side by side per number."""
+    return union_all([numbered_fields(df, name) for name, df in benefit_tables(spark, folder).items() if series_of(df)])

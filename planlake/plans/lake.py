@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.config import Config
-from planlake.operators.unpivot import quote
+from planlake.operators.unpivot import quote, sql_text
 from planlake.sources.tables import list_tables, try_table
 
 # The database of stored table versions.
@@ -79,8 +79,8 @@ class Lake:
 
     def ensure(self) -> None:
         """Create the layer databases and the fixed-schema audit and gold tables, if absent."""
-        for db in map(self.cfg.db, (*self.cfg.layers, STORE)):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.cfg.root}/{db}'")
+        for layer in (*self.cfg.layers, STORE):
+            self._database(layer)
         for layer, table, columns, partition in FIXED_TABLES:
             if not self.exists(layer, table):
                 part = f" PARTITIONED BY ({partition})" if partition else ""
@@ -88,6 +88,10 @@ class Lake:
                 self.spark.sql(f"CREATE TABLE {self.name(STORE, stored)} ({columns}) USING parquet{part}")
                 self.show(layer, table, stored)
 
+    def _database(self, layer: str) -> None:
+        db = self.cfg.db(layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.cfg.root}/{db}'")
+
     def try_table(self, layer: str, table: str) -> DataFrame | None:
         """The table, or None when it does not exist or cannot be opened."""
         return try_table(self.spark, self.name(layer, table))
@@ -116,6 +120,7 @@ class Lake:
         was.  The version before stays until the next replacement, so that
         queries which have started on it can end.
         """
+        self._database(layer)
         stored = self._new_version(layer, table)
         writer = {"partitionBy": partition_by} if partition_by else {}
         rows = _counted(df, lambda out: out.write.saveAsTable(self.name(STORE, stored), format="parquet", **writer))
@@ -131,6 +136,28 @@ class Lake:
         Columns that the table lacks are added to it, and are NULL in its older
         rows; those that ``df`` lacks are NULL in the new ones.
         """
+        target = self.stored(layer, table)
+        return _counted(self._fitted(layer, table, df), lambda out: out.write.insertInto(target))
+
+    def replace_part(self, layer: str, table: str, df: DataFrame, column: str, value) -> int:
+        """Replace the rows whose partition ``column`` has ``value`` by ``df``; the number of new rows.
+
+        Other partitions stay untouched.  The table is created if it is not there
+        yet; columns are matched and added as by :meth:`append`.
+        """
+        rows = df.withColumn(column, F.lit(value))
+        if not self.exists(layer, table):
+            return self.overwrite(layer, table, rows, partition_by=[column])
+        fitted, target = self._fitted(layer, table, rows).drop(column), self.stored(layer, table)
+
+        def insert(out: DataFrame) -> None:
+            part = f"{quote(column)} = {sql_text(str(value))}"
+            self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({part}) SELECT * FROM {{rows}}", rows=out)
+
+        return _counted(fitted, insert)
+
+    def _fitted(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the stored table's columns in its order, after adding those that it lacks to it."""
         versions = self._versions(layer, table)
         target = self.name(STORE, versions["stored"])
         known = {c.lower() for c in self.spark.table(target).columns}
@@ -138,12 +165,11 @@ class Lake:
         if added:
             self.spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(added)})")
             self.show(layer, table, **versions)
-        own = {c.lower(): c for c in df.columns}
-        columns = [
-            (F.col(quote(own[f.name.lower()])) if f.name.lower() in own else F.lit(None)).cast(f.dataType).alias(f.name)
+        own = {c.lower(): quote(c) for c in df.columns}
+        return df.select(*[
+            (F.col(own[f.name.lower()]) if f.name.lower() in own else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in self.spark.table(target).schema
-        ]
-        return _counted(df.select(*columns), lambda out: out.write.insertInto(target))
+        ])
 
     def drop(self, layer: str, table: str) -> None:
         versions = self._versions(layer, table)

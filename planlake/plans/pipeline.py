@@ -8,6 +8,7 @@ finishes, so that a stopped run can be resumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from threading import Lock
@@ -32,7 +33,7 @@ from planlake.plans.audit import LOAD_LOG, VALIDATION_LOG, error_text, load_rows
 from planlake.plans.integrity import is_quarantined, quarantine_rows
 from planlake.plans.lake import Lake
 from planlake.sources.catalog import bronze_name_of, enriched_tables, silver_candidates
-from planlake.sources.landing import list_landing, read_tsv, table_name_of_file
+from planlake.sources.landing import landed_versions, list_landing, read_tsv, table_name_of_file
 from planlake.sources.tables import files_key
 
 BRONZE_STEP, SILVER_STEP, GOLD_STEP = "bronze_ingest", "silver_enrich", "gold_build"
@@ -67,7 +68,7 @@ def _log(lake: Lake, entry: tuple, run_ts: datetime) -> None:
         lake.append("audit", LOAD_LOG, load_rows(lake.spark, [entry], run_ts))
 
 
-def _run(lake: Lake, tasks, run_ts: datetime, together: bool = True) -> DataFrame:
+def _run(lake: Lake, tasks, run_ts: datetime) -> DataFrame:
     """Run the tasks, log the entry that each returns when it ends, and return all log rows."""
 
     def logged(task):
@@ -76,7 +77,19 @@ def _run(lake: Lake, tasks, run_ts: datetime, together: bool = True) -> DataFram
         return entry
 
     tasks = [lambda t=t: logged(t) for t in tasks]
-    return load_rows(lake.spark, _each(tasks) if together else [t() for t in tasks], run_ts)
+    return load_rows(lake.spark, _each(tasks), run_ts)
+
+
+def log_load(lake: Lake, step: str, loads: dict[str, Callable[[], int]], action: str = "overwrite", run_ts=None) -> DataFrame:
+    """Run each table's load, which returns its number of rows, and log it; a load that fails stops no other."""
+
+    def load(name: str) -> tuple:
+        try:
+            return (step, name, name, action, "SUCCESS", loads[name](), None)
+        except Exception as exc:
+            return (step, name, name, action, "FAILED", 0, error_text(exc))
+
+    return _run(lake, [lambda n=n: load(n) for n in loads], run_ts or _now())
 
 
 # ---------------------------------------------------------------- bronze
@@ -107,17 +120,44 @@ def ingest_landing(lake: Lake, folder: str, infer: bool = True, paths=None, run_
     return _run(lake, [lambda p=p: load(p) for p in todo], run_ts)
 
 
-def load_bronze(lake: Lake, tables: dict[str, DataFrame], run_ts=None) -> DataFrame:
-    """Write already-read tables as bronze tables (for sources that are not landing files)."""
+LANDED_FILES = "landed_files"
+
+
+def ingest_changed(lake: Lake, folder: str, infer: bool = True, run_ts=None) -> DataFrame:
+    """Load only the landing files that are new or changed since their last successful load.
+
+    Returns output_table and file_state ('new', 'changed', 'unchanged' or 'gone')
+    for every file landed now or before.  A file is told by the names, sizes and
+    times of its parts, which are kept beside the logs; no file is read to find
+    out.  The table of a file that is gone keeps its rows, and a file that could
+    not be loaded is tried again next time.
+    """
     run_ts = run_ts or _now()
+    seen = {}
+    if lake.exists("audit", LANDED_FILES):
+        files = lake.table("audit", LANDED_FILES).groupBy("source_file").agg(F.max_by("files_key", "loaded"))
+        seen = dict(map(tuple, files.collect()))
+    landed = landed_versions(lake.spark, folder)
+    names = {path.rsplit("/", 1)[-1]: path for path in landed}
+    states = dict.fromkeys(seen.keys() - names.keys(), "gone")
+    for name, path in names.items():
+        states[name] = "new" if name not in seen else "unchanged" if seen[name] == landed[path] else "changed"
+    todo = [path for name, path in names.items() if states[name] in ("new", "changed")]
+    log = ingest_landing(lake, folder, infer, sorted(todo), run_ts)
+    done = [r.source_file for r in log.filter("status = 'SUCCESS'").select("source_file").collect()]
+    if done:
+        rows = [(name, landed[names[name]], run_ts) for name in done]
+        loaded = lake.spark.createDataFrame(rows, "source_file string, files_key string, loaded timestamp")
+        write = lake.append if lake.exists("audit", LANDED_FILES) else lake.overwrite
+        write("audit", LANDED_FILES, loaded)
+    rows = [(table_name_of_file(name), state) for name, state in states.items()]
+    return lake.spark.createDataFrame(rows, "output_table string, file_state string")
 
-    def load(name, df):
-        try:
-            return (BRONZE_STEP, name, name, "overwrite", "SUCCESS", lake.overwrite("bronze", name, df), None)
-        except Exception as exc:
-            return (BRONZE_STEP, name, name, "overwrite", "FAILED", 0, error_text(exc))
 
-    return _run(lake, [lambda n=n, d=d: load(n, d) for n, d in tables.items()], run_ts)
+def load_bronze(lake: Lake, tables: dict[str, DataFrame], run_ts=None) -> DataFrame:
+    """Write already-read tables as bronze tables (for sources that are not landing files)."""
+    loads = {n: lambda n=n, df=df: lake.overwrite("bronze", n, df) for n, df in tables.items()}
+    return log_load(lake, BRONZE_STEP, loads, run_ts=run_ts)
 
 
 # ---------------------------------------------------------------- silver
@@ -198,8 +238,7 @@ def build_gold(
 
     mode 'overwrite' (default) replaces each table, so a re-run leaves it as
     after one run; ``sources`` then replaces only those source tables' rows
-    (dynamic partition overwrite: gold tables are partitioned by their source
-    column).  mode 'append' adds rows to plan_services_long, plan_costsharing
+    (gold tables are partitioned by their source column).  mode 'append' adds rows to plan_services_long, plan_costsharing
     and plan_limits on each run and overwrites plan_master; columns that a table
     lacks are added to it.  ``tables`` publishes only some of the four,
     ``sections`` and ``strict`` are those of :func:`gold_rows` and
@@ -229,13 +268,8 @@ def build_gold(
             if action == "append":
                 n = lake.append("gold", name, stamped)
             elif sources is not None:
-                target = lake.stored("gold", name)
-                with _dynamic_overwrite(spark):
-                    stamped.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
-                # The insert replaces only partitions that have rows; a source left without any loses its old ones here.
-                left = {r[0] for r in stamped.select(part).distinct().collect()}
-                for source in set(sources) - left:
-                    spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({part} = '{source}')")
+                for source in sources:
+                    lake.replace_part("gold", name, stamped.filter(F.col(part) == source), part, source)
                 n = lake.table("gold", name).count()
             else:
                 n = lake.overwrite("gold", name, stamped, partition_by=[part])
@@ -243,9 +277,8 @@ def build_gold(
         except Exception as exc:
             return (GOLD_STEP, "silver", f"gold.{name}", action, "FAILED", 0, error_text(exc))
 
-    # The dynamic-overwrite setting is session-wide, so single-source rebuilds run one table at a time.
     with _session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", CONCURRENT_FILE_WRITERS):
-        return _run(lake, [lambda n=n: publish(n) for n in names], run_ts, together=sources is None)
+        return _run(lake, [lambda n=n: publish(n) for n in names], run_ts)
 
 
 class _session_setting:
@@ -265,11 +298,6 @@ class _session_setting:
             self.spark.conf.set(self.key, self.old)
 
 
-def _dynamic_overwrite(spark):
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
-    return _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 # Open file writers per write task.  Silver splits each come from one source
 # table, so a gold write task meets one partition value and needs no sort of
 # its rows; a task that meets more values than this sorts the rest.
@@ -279,7 +307,8 @@ CONCURRENT_FILE_WRITERS = "16"
 # ---------------------------------------------------------------- validation
 
 
-def _write_checks(lake: Lake, checks: DataFrame | None, run_ts) -> DataFrame:
+def log_checks(lake: Lake, checks: DataFrame | None, run_ts) -> DataFrame:
+    """Add check rows to the validation log under this run's time, and return them as logged."""
     if checks is None:
         return lake.spark.createDataFrame([], "layer string, table_name string, test_name string, status string, details string")
     stamped = stamp_checks(checks, run_ts)
@@ -296,7 +325,7 @@ def validate_bronze(lake: Lake, tables: dict | None = None, run_ts=None) -> Data
     if tables is None:
         tables = {t: lake.try_table("bronze", t) for t in lake.tables("bronze")}
     parts = [q.bronze_checks(df, t) for t, df in tables.items() if df is not None]
-    return _write_checks(lake, union_all(parts) if parts else None, run_ts)
+    return log_checks(lake, union_all(parts) if parts else None, run_ts)
 
 
 def validate_silver(lake: Lake, bronze: dict | None = None, run_ts=None) -> DataFrame:
@@ -317,7 +346,7 @@ def validate_silver(lake: Lake, bronze: dict | None = None, run_ts=None) -> Data
         else:
             bronze_df = lake.table("bronze", b) if lake.exists("bronze", b) else None
         parts.append(q.silver_checks(enriched, t, bronze_df, lake.cfg.prefix))
-    return _write_checks(lake, union_all(parts) if parts else None, run_ts)
+    return log_checks(lake, union_all(parts) if parts else None, run_ts)
 
 
 def validate_gold(lake: Lake, run_ts=None) -> DataFrame:
@@ -325,7 +354,7 @@ def validate_gold(lake: Lake, run_ts=None) -> DataFrame:
     run_ts = run_ts or _now()
     gold = {t: lake.try_table("gold", t) for t in GOLD_BUILDERS}
     parts = [q.table_not_empty(df, "gold", t) for t, df in gold.items() if df is not None]
-    return _write_checks(lake, union_all(parts) if parts else None, run_ts)
+    return log_checks(lake, union_all(parts) if parts else None, run_ts)
 
 
 # ---------------------------------------------------------------- whole runs

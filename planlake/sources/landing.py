@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,18 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(paths, "path string")
 
 
+def landed_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path of each landed table -> a key of its parts' names, sizes and times; no content is read."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    versions = {}
+    for (path,) in list_landing(spark, folder).collect():
+        root = hadoop.Path(path)
+        parts = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+        seen = sorted(f"{p.getPath().getName()} {p.getLen()} {p.getModificationTime()}" for p in parts)
+        versions[path] = hashlib.sha256("\n".join(seen).encode()).hexdigest()
+    return versions
+
+
 def file_name_of(path) -> Column:
     """Last path segment."""
     return F.regexp_extract(as_col(path), r"([^/]*)$", 1)
