@@ -7,12 +7,13 @@ from pathlib import Path
 
 import duckdb
 
-from planlake.config import DICTIONARY_TABLE, LANDING_TABLES
+from planlake.config import DICTIONARY_TABLE, LANDING_TABLES, RENEWED_TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in (*LANDING_TABLES, DICTIONARY_TABLE):
+    next_year = [t.replace("pbp_", "next_", 1) for t in RENEWED_TABLES]
+    for name in (*LANDING_TABLES, *next_year, DICTIONARY_TABLE):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder) / (name + '.parquet')}')")
     return con
 
@@ -22,6 +23,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.01"))
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
