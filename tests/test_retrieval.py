@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from planlake.operators import retrieval as r
-from planlake.plans import market, silver
+from planlake.plans import market, retrieval, silver
+from planlake.plans.lake import new_lake
 
 # Made-up narrative texts for the test.
 DOCS = [
@@ -48,6 +49,22 @@ def test_search_matches_brute_force_cosine(spark):
         assert abs(got[d] - s) < 1e-9
 
 
+def test_the_index_grows_and_answers_about_one_plan(spark):
+    lake = new_lake(spark, "texts")
+    columns = "doc_id string, contract_id string, plan_number string, segment_id string, full_bid_id string, service_category string, col_name string, text string"
+    plans = ["H0028_001_0", "h0028_002_0 ", "H0028_001_0", "H1111_001_0", None]
+    docs = spark.createDataFrame([(d, None, None, None, plan, "t", "c", text) for (d, text), plan in zip(DOCS, plans, strict=True)], columns)
+    assert retrieval.add_narratives(lake, docs.filter("doc_id < 'd'")) == 3
+    first = set(lake.table("texts", "terms").inputFiles())
+    assert retrieval.add_narratives(lake, docs) == 2
+    assert first < set(lake.table("texts", "terms").inputFiles())
+    questions = [QUERY, f"{QUERY} by H0028?", f"{QUERY} by h0028_001"]
+    found = {}
+    for row in retrieval.search_narratives(lake, questions).collect():
+        found.setdefault(row.query_id, set()).add(row.doc_id)
+    assert found == {0: {"a", "b", "d", "e"}, 1: {"a", "b"}, 2: {"a"}}
+
+
 def test_vectors_have_unit_norm(spark):
     docs = spark.createDataFrame(DOCS, "doc_id string, text string")
     index, _ = r.vector_index(docs)
