@@ -21,8 +21,8 @@ from planlake.llm.components import connected_components
 from planlake.llm.ngram_join import search_links, set_key
 from planlake.llm.words import shingle_set, utf8_texts, word_hashes
 
-BANDS = 14
-ROWS = 3
+BANDS = 9
+ROWS = 2
 THRESHOLD = 75
 SHINGLE = 5
 #: Shingles hashed at once, and shingles per task when links are verified.

@@ -3,10 +3,11 @@
 Only suffixes that start at a minimiser are kept: the smallest hash of GRAM
 words in a window chosen so that every passage of PASSAGE words holds one, at
 the same place in all its copies.  Suffixes with equal first words meet in one
-task, are sorted, and compared with their neighbours; a match is extended to the
-right along the suffix and to the left along the words before it.  Where too many
-suffixes for one task start alike, every passage around their first words is
-counted instead.
+task.  A match may begin up to PASSAGE - GRAM words before them, so the suffixes
+are sorted from each of these places and compared with their neighbours: all
+that share PASSAGE words from there stand side by side, and the places that match
+extend a match to the left and to the right.  Where too many suffixes for one
+task start alike, every passage around their first words is counted instead.
 """
 
 from __future__ import annotations
@@ -77,49 +78,46 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["id", "at", "gram", "right", "left"])
 
 
+def _passage_hashes(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Hashes of the PASSAGE words around each suffix's first ones, by how many words stand before these."""
+    right, left = (
+        np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.uint32).reshape(-1, BESIDE).astype(np.uint64)
+        for c in ("right", "left")
+    )
+    gram = table["gram"].to_numpy().view(np.uint64)
+    hashes = np.empty((table.num_rows, BESIDE + 1), dtype=np.int64)
+    for before in range(BESIDE + 1):
+        words = np.hstack([left[:, :before], right[:, : BESIDE - before]])
+        total = gram + np.uint64(before)
+        for word in words.T:
+            total = (total ^ (total >> np.uint64(32))) * _MIXER + word
+        hashes[:, before] = total.view(np.int64)
+    return hashes
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, at, passages): hashes of the PASSAGE words around each suffix's first ones, by how many stand before them."""
+    """(id, at, passages): the hashes of the passages around each suffix's first words."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            right, left = (
-                np.frombuffer(b"".join(part[c].to_pylist()), dtype=np.uint32).reshape(-1, BESIDE).astype(np.uint64)
-                for c in ("right", "left")
-            )
-            gram = part["gram"].to_numpy().view(np.uint64)
-            hashes = np.empty((part.num_rows, BESIDE + 1), dtype=np.int64)
-            for before in range(BESIDE + 1):
-                words = np.hstack([left[:, :before], right[:, : BESIDE - before]])
-                total = gram + np.uint64(before)
-                for word in words.T:
-                    total = (total ^ (total >> np.uint64(32))) * _MIXER + word
-                hashes[:, before] = total.view(np.int64)
             ends = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (BESIDE + 1))
-            columns = [part["id"], part["at"], pa.ListArray.from_arrays(ends, pa.array(hashes.ravel()))]
+            columns = [part["id"], part["at"], pa.ListArray.from_arrays(ends, pa.array(_passage_hashes(part).ravel()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "at", "passages"])
 
 
 def _matches(table: pa.Table) -> pa.RecordBatch:
-    """(id, first, last) of the words that neighbours in order have in common, where they are PASSAGE or more.
-
-    Suffixes are sorted once by what follows and once by what precedes them.
-    """
-    ids, at = table["id"].to_numpy(), table["at"].to_numpy().astype(np.int64)
-    group = table["gram"].to_numpy()
-    sides = [np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.uint32).reshape(-1, BESIDE) for c in ("right", "left")]
-    found = []
-    for one, other in (sides, sides[::-1]):
-        text = np.ascontiguousarray(np.hstack([group.view(np.uint32).reshape(-1, 2), one, other]).astype(">u4"))
-        order = np.argsort(text.view(f"V{text.shape[1] * 4}").ravel().view(f"S{text.shape[1] * 4}"), kind="stable")
-        a, b = order[:-1], order[1:]
-        equal = (group[a] == group[b]) & ((ids[a] != ids[b]) | (at[a] != at[b]))
-        a, b = a[equal], b[equal]
-        right, left = (np.cumprod(side[a] == side[b], axis=1).sum(axis=1) for side in sides)
-        long = left + GRAM + right >= PASSAGE
-        for end in (a[long], b[long]):
-            found.append(np.stack([ids[end], at[end] - left[long], at[end] + GRAM + right[long]]))
-    columns = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "first", "last"])
+    """(id, first, last) of the words around each suffix's first ones that stand in a repeated passage."""
+    passages = _passage_hashes(table)
+    repeated = np.zeros(passages.shape, dtype=bool)
+    for before, starting in enumerate(passages.T):
+        order = np.argsort(starting)
+        same = starting[order[1:]] == starting[order[:-1]]
+        repeated[order[1:][same], before] = repeated[order[:-1][same], before] = True
+    hit = repeated.any(axis=1)
+    least, most = repeated[hit].argmax(axis=1), BESIDE - repeated[hit, ::-1].argmax(axis=1)
+    ids, at = (table[c].to_numpy()[hit].astype(np.int64) for c in ("id", "at"))
+    # All of a suffix's passages hold its first words, so together they are one span.
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, at - most, at - least + PASSAGE)], ["id", "first", "last"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

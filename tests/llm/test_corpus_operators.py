@@ -202,6 +202,19 @@ def test_repeated_passages_equal_repeated_windows(docs, rows, monkeypatch, sorte
     assert suffix_dedup.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_between_partial_copies_are_found(spark):
+    """Invented texts: two share 50 words, and 80 others share the middle of these and one side only."""
+    left, middle, right = words(50, 15), words(51, 20), words(52, 15)
+    both = [*left, *middle, *right]
+    made = [(900, " ".join([*words(1, 40), *both, *words(2, 40)])), (901, " ".join([*words(3, 40), *both, *words(4, 40)]))]
+    for i in range(80):
+        n = i % 14 + 1
+        part = [*words(100 + i, 40), *left[-n:], *middle, *right] if i % 2 else [*left, *middle, *right[:n], *words(200 + i, 40)]
+        made.append((i, " ".join([*words(300 + i, 20), *part, *words(400 + i, 20)])))
+    found = suffix_dedup.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {(r.id, r.first, r.last) for r in found if r.id >= 900} == {(900, 40, 90), (901, 40, 90)}
+
+
 def test_repeated_paragraphs(docs):
     found = {(r.id, r.paragraph): r for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
     long = {(0, 0), (24, 0), (24, 1), (25, 0), (1, 0), (25, 1), (20, 0), (21, 0), (22, 0), (23, 0)}
