@@ -47,9 +47,9 @@ def _bands(sets: list[np.ndarray]) -> np.ndarray:
     joined = np.concatenate(sets)
     joined = joined ^ (joined >> np.uint64(31))
     least = np.stack([np.minimum.reduceat(joined * m, starts) for m in _MULTIPLIERS])
-    # A band's hash: its values as digits of a number in an odd base, which wraps around.
-    digits = _MULTIPLIERS[:ROWS, None]
-    return np.stack([(least[i : i + ROWS] * digits).sum(axis=0) for i in range(0, BANDS * ROWS, ROWS)], axis=1)
+    # A band's hash: the sum of its values, each times an odd number of its own, so that bands don't mix.
+    turned = least * _MULTIPLIERS[::-1, None]
+    return np.stack([turned[i : i + ROWS].sum(axis=0) for i in range(0, BANDS * ROWS, ROWS)], axis=1)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +109,8 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", threshold: int = T
 
     # Equal sets are one node, which stands in a band once.
     nodes = signed.select("node", "bands").dropDuplicates(["node"])
-    entries = nodes.select("node", F.posexplode("bands").alias("band", "entry"))
-    entries = entries.withColumn("first", F.min("node").over(Window.partitionBy("band", "entry")))
+    entries = nodes.select("node", F.explode("bands").alias("entry"))
+    entries = entries.withColumn("first", F.min("node").over(Window.partitionBy("entry")))
     groups = connected_components(entries.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")))
 
     where = found.join(groups.select("node"), "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "paragraph")).alias("at"))

@@ -26,8 +26,9 @@ GRAM = 20
 #: Words beside the first GRAM ones that a suffix is compared by, on either side.
 #: Longer passages hold several minimisers, whose matches overlap.
 BESIDE = PASSAGE - GRAM
-#: Suffixes with equal first words that one task sorts; of more, the passages are counted.
-SORTED_TOGETHER = 20_000
+#: Suffixes with equal first words that one task sorts, in about 60 MB; of more, the passages are counted.
+#: Both find the same passages.
+SORTED_TOGETHER = 200_000
 
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
