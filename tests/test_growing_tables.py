@@ -85,3 +85,12 @@ def test_gold_is_published_whole_or_not_at_all(spark):
     assert built["plan_limits"] == (2, "PASS", False) and seen["plan_limits"] == 2 and seen["plan_master"] == 1
     assert lake.table("published", "plan_limits").columns == lake.table("gold", "plan_limits").columns
     assert lake.table("audit", "validation_log").count() == 12
+
+
+def test_a_table_that_cannot_be_opened_is_skipped(spark):
+    lake = new_lake(spark, "broken")
+    for name in ("good", "broken"):
+        lake.overwrite("bronze", name, spark.createDataFrame([("1",)], "bid_id string"))
+    spark.sql(f"DROP TABLE {lake.stored('bronze', 'broken')}")
+    assert lake.try_table("bronze", "broken") is None
+    assert {r.table_name for r in p.validate_bronze(lake).collect()} == {"good"}
