@@ -3,8 +3,8 @@
 Text measures are taken once per document.  Fixed base rules reject texts that
 are too short or mostly repeat themselves.  For the rest, a quantile sketch of
 each measure is kept per (language, source) and merged upwards to languages and
-to the whole corpus; a document is rejected when a measure lies far above what
-is usual where it comes from.
+to the whole corpus; a document is rejected when a measure lies far outside of
+what is usual where it comes from.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
-#: Per measure, how far above the usual range a value may lie at least.
-SLACK = {"symbol_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.25}
-#: A limit is the median plus REACH times the distance from the 10th percentile to the median, plus the slack.
-REACH = 3.0
+#: Per measure, how far outside of the usual range a value may lie at least.
+SLACK = {"symbol_share": 0.05, "dup_line_share": 0.4, "echo_share": 0.2, "word_length": 0.75}
+#: Measures of which too small a value is unusual as well.
+TWO_SIDED = {"word_length"}
+#: A limit is the upper quartile plus REACH times its distance from the median, plus the slack; downwards likewise.
+REACH = 4.0
 #: A language, or a source within it, has limits of its own if it holds at least so many judged documents.
 MIN_DOCS = 50
 #: Limits of up to so many groups are sent to every executor; more are joined by a shuffle.
 BROADCAST_GROUPS = 50_000
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes"]
 
 
 def _repeated_words(words: np.ndarray) -> int:
@@ -54,13 +56,15 @@ def _measure(text: bytes) -> tuple[int, ...]:
     letters = b"".join(words)
     continuation = len(letters) - len(letters.decode(errors="replace")) if not letters.isascii() else 0
     lines = [line for line in text.split(b"\n") if line.strip()]
+    hashes = word_hashes(text)
     return (
         len(words),
         len(letters) - continuation,
         len(letters) - len(letters.translate(None, SYMBOLS)),
         len(lines),
         len(lines) - len(set(lines)),
-        _repeated_words(word_hashes(text)),
+        _repeated_words(hashes),
+        int(np.count_nonzero(hashes[1:] == hashes[:-1])),
     )
 
 
@@ -79,7 +83,8 @@ def _shares(m: Column) -> dict[str, Column]:
     return {
         "symbol_share": m["n_symbols"] / F.greatest(m["word_chars"], F.lit(1)),
         "dup_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
-        "repeat_share": m["n_repeat_words"] / F.greatest(m["n_words"], F.lit(1)),
+        "echo_share": m["n_echoes"] / F.greatest(m["n_words"], F.lit(1)),
+        "word_length": m["word_chars"] / F.greatest(m["n_words"], F.lit(1)),
     }
 
 
@@ -89,16 +94,15 @@ def _base_failed(m: Column) -> Column:
 
 def _limits(sketches: DataFrame) -> DataFrame:
     def limit(name: str) -> Column:
-        sketch = F.col(name)
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
-        return middle + REACH * (middle - low) + SLACK[name]
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        least = low - REACH * (middle - low) - SLACK[name] if name in TWO_SIDED else F.lit(float("-inf"))
+        return F.struct(least.alias("least"), (high + REACH * (high - middle) + SLACK[name]).alias("most"))
 
     return sketches.withColumns({name: limit(name) for name in SLACK})
 
 
 def adaptive_limits(measured: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """Limits per (lang, source), per lang and for the whole corpus, most specific first.
+    """Limits (least, most) per (lang, source), per lang and for the whole corpus, most specific first.
 
     measured has lang, source and one column per measure, of documents that the
     base rules keep.  Each level merges the sketches of the level below.
@@ -153,7 +157,7 @@ def judge(docs: DataFrame, result: str = "quality") -> DataFrame:
     usual = F.coalesce(*[F.col(c) for c in found])
     far_off = F.lit(False)
     for name, value in shares.items():
-        far_off = far_off | F.coalesce(value > usual[name], F.lit(False))
+        far_off = far_off | ~F.coalesce(value.between(usual[name]["least"], usual[name]["most"]), F.lit(True))
     failed = _base_failed(F.col(own))
     verdict = F.struct(F.col(f"{own}.*"), failed.alias("base_failed"), (~failed & ~far_off).alias("kept"))
     return out.withColumn(result, verdict).drop(own, *found)
