@@ -108,13 +108,12 @@ def _packed(parts: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch])
         # A frequent shingle needs no counting; it goes where copies of its node meet.
         part = np.where(often, (ids[owner] % parts) + parts, (tokens % np.uint64(parts)).astype(np.int64))
         order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(2 * parts + 1))
         rows = []
-        for p in range(2 * parts):
-            if (at := order[cuts[p] : cuts[p + 1]]).size:
-                who, counts = np.unique(owner[at], return_counts=True)
-                packed = (ids[who], n[who], counts.astype(np.int32), tokens[at])
-                rows.append((p % parts, p >= parts, *[x.tobytes() for x in packed]))
+        for a, b in _runs(part[order]):
+            at, p = order[a:b], int(part[order[a]])
+            who, counts = np.unique(owner[at], return_counts=True)
+            packed = (ids[who], n[who], counts.astype(np.int32), tokens[at])
+            rows.append((p % parts, p >= parts, *[x.tobytes() for x in packed]))
         yield pa.RecordBatch.from_arrays(
             [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _set_types(), strict=True)],
             ["part", "frequent", "nodes", "sizes", "counts", "tokens"],
