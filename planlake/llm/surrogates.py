@@ -4,7 +4,8 @@ E-mail addresses, phone numbers, IP addresses, long numbers such as those of
 cards, hexadecimal secrets and names after a title are found by one pattern.
 Each distinct entity gets a surrogate from a keyed hash: the same one wherever
 it occurs, another one for every other entity, and none that is itself an entity
-of the corpus.  Where two would get the same, all but one are hashed again.
+of the corpus.  Where two would get the same, all but one are hashed again, and
+family names become a syllable longer, so that there are enough for all.
 A name found after a title is followed through its text: its parts, alone or
 after another title, become the same parts of its surrogate.
 Everything runs as Spark's own expressions.
@@ -94,7 +95,7 @@ def _surrogate(key: str, attempt: int) -> Column:
     secret = F.when(F.col("canon").rlike("[A-F]"), F.upper(secret)).otherwise(secret)
 
     def person(script: str) -> Column:
-        family = F.initcap(F.concat(*[_picked(_SYLLABLES[script], _byte(digest, i)) for i in range(1, 6)]))
+        family = F.initcap(F.concat(*[_picked(_SYLLABLES[script], _byte(digest, i)) for i in range(1, 6 + attempt)]))
         woman = F.coalesce(F.col("gender") == "f", _byte(digest, 9) % 2 == 0)
         given = F.when(woman, _picked(_GIVEN[script, "f"], _byte(digest, 0))).otherwise(_picked(_GIVEN[script, "m"], _byte(digest, 0)))
         return F.when(F.contains("canon", F.lit(" ")), F.concat_ws(" ", given, family)).otherwise(family)
