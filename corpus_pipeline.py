@@ -35,7 +35,7 @@ def reject_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that stand on many sites out of the texts; n_chars follows."""
     cleaned = line_spread.remove_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

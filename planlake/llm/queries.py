@@ -7,6 +7,7 @@ Every function takes the session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from planlake.llm import (
 from planlake.plans.lake import shared_root
 
 SEQUENCE_TOKENS = 2048
-#: Set the variable to a secret of your own wherever surrogates must not be traceable.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+#: Set the variable to a secret of your own to get the same surrogates in later runs; else each run has its own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 URL_RULES = [
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -100,8 +101,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: host and path of its URL, the rule that fits, and whether the URL is allowed or blocked."""
-    pages = _table(spark, folder, "pages").select("page_id", "url")
-    found = url_templates.judge_urls(pages, URL_RULES)
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = url_templates.judge_urls(pages, URL_RULES, html="html")
     return found.select("page_id", *[f"url_check.{c}" for c in ("host", "path", "rule", "verdict", "template", "blocked_share")])
 
 

@@ -1,11 +1,13 @@
 """URL filtering by the path templates of each host.
 
-Rules decide the URLs they fit.  Their verdicts label the other URLs of a host
-through its tree of path templates: below a host, a segment that takes many
-values becomes a wildcard; a template whose labels do not differ clearly from
-those of its parent is merged with it; and a template is rejected when the
-smoothed share of blocked URLs among its labelled ones is too high.  Where
-nothing is labelled, nothing is known, whatever the rest of the host is like.
+Rules decide the URLs they fit.  Other URLs are labelled by their pages: one with
+hardly any text, or with the same text over and over, counts as blocked.  The
+labels judge URLs through each host's tree of path templates: below a host, a
+segment that takes many values becomes a wildcard; a template whose labels do
+not differ clearly from those of its parent is merged with it; and a template is
+rejected when the smoothed share of blocked URLs among its labelled ones is too
+high.  Where nothing is labelled, nothing is known, whatever the rest of the host
+is like.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ PRIOR_SHARE = 0.3
 PRIOR_WEIGHT = 5.0
 MAX_BLOCKED = 0.5
 
+#: A page is poor if it has fewer words, or if more of its windows of so many words are repeats.
+MIN_PAGE_WORDS = 20
+PAGE_WINDOW = 8
+MAX_REPEATED = 0.3
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host (A-Z lower-cased) and path of a URL; both empty for a null or a text without `://`."""
@@ -56,6 +63,21 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
+def poor_page(html: Column) -> Column:
+    """Whether a page has too little text of its own once scripts, styles and tags are gone; null for a null page."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>", " ")
+
+    def judged(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - PAGE_WINDOW + 1)
+        windows = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, PAGE_WINDOW)))
+        repeated = 1 - F.size(F.array_distinct(windows)) / F.size(windows)
+        return F.when(F.size(words) < MIN_PAGE_WORDS, True).otherwise(repeated > MAX_REPEATED)
+
+    # As an element of an array, the words are split once and not once per window.
+    split = F.array(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+    return F.when(html.isNotNull(), F.get(F.transform(split, judged), F.lit(0)))
+
+
 def _shape(path: Column) -> Column:
     """The segments of a path, with runs of digits as one sign and everything beyond DEPTH as one segment."""
     parts = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "#"), "/", DEPTH + 1)
@@ -97,13 +119,17 @@ def template_shares(urls: DataFrame) -> DataFrame:
     return tree.select("host", "shape", "template", F.least(share, "labels").alias("share"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", result: str = "url_check") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", html: str | None = None, result: str = "url_check"
+) -> DataFrame:
     """pages with a struct: host, path, rule (or null), template, blocked_share and verdict (allow or block).
 
     pages needs url; other columns pass through, except one named as result,
-    which is replaced.  A null URL or one without `://` has an empty host and
-    path and is judged with the others like it.  Repeated rows count each, and
-    are judged alike.  Without any rule that fits, nothing is blocked.
+    which is replaced.  html names the column of the pages themselves; without
+    it, and where it is null, only URLs that a rule fits are labelled.  A null
+    URL or one without `://` has an empty host and path and is judged with the
+    others like it.  Repeated rows count each, and are judged alike.  Without
+    any label, nothing is blocked.  An empty table gives an empty result.
     """
     host, path = host_and_path(F.col(url))
     own = free_name(pages, "url_parts")
@@ -112,7 +138,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "u
     shape = _shape(F.col(own)["path"])
     parts = parts.withColumn(own, F.struct(f"{own}.*", rule.alias("rule"), verdict.alias("verdict"), shape.alias("shape")))
 
-    blocked = F.when(F.col(own)["verdict"].isNotNull(), (F.col(own)["verdict"] == "block").cast("int"))
+    blocked = F.when(F.col(own)["verdict"].isNotNull(), F.col(own)["verdict"] == "block")
+    blocked = (blocked.otherwise(poor_page(F.col(html))) if html else blocked).cast("int")
     shares = template_shares(parts.select(f"{own}.host", f"{own}.shape", blocked.alias("blocked")))
     names = {c: free_name(parts, f"template_{c}") for c in shares.columns}
     shares = shares.select(*[F.col(c).alias(n) for c, n in names.items()])
