@@ -78,6 +78,14 @@ def test_similar_documents_equal_all_pairs(docs, rows, sizes):
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_links_over_words_that_many_documents_share(spark):
+    common = words(1, 100)
+    made = [(i, " ".join([*common, *words(500 + i, i)]), "en", "s", 0, "x") for i in range(45)]
+    made += [(100 + i, " ".join([*common[i:], *words(700 + i, 12)]), "en", "s", 0, "x") for i in range(0, 60, 4)]
+    found = [tuple(r) for r in ngram_join.similar_documents(spark.createDataFrame(made, SCHEMA), part_size=700).collect()]
+    assert sorted(found) == sorted(linked(made)) and len({c for _, _, c in found}) > 1
+
+
 def test_one_document_of_each_group_stays(docs, rows):
     kept = {r.doc_id for r in ngram_join.keep_one_each(docs).collect()}
     assert kept == {c if key is not None else None for key, _, c in linked(rows)}
@@ -99,6 +107,16 @@ def test_quality_measures_and_columns(docs, rows):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_what_is_usual_in_one_source_is_rejected_in_another(spark):
+    def text(seed: int, marked: int) -> str:
+        return " ".join(f"{w}%" if i < marked else w for i, w in enumerate(words(seed, 60)))
+
+    made = [(i, text(i, i % 30), "en", "tables") for i in range(90)] + [(100 + i, text(i, 0), "en", "prose") for i in range(90)]
+    made += [(1000, text(999, 25), "en", "tables"), (1001, text(999, 25), "en", "prose")]
+    judged = quality_rules.judge(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in judged.filter("not quality.kept").collect()] == [1001]
+
+
 def test_small_sources_of_a_large_corpus_have_own_limits(spark):
     source = "case when id < 50 then 'small' else 'large' end as source"
     measured = spark.range(600_000).selectExpr("'en' as lang", source, *[f"0.1D as {name}" for name in quality_rules.SLACK])
@@ -240,6 +258,13 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r"write to \S+@\S+ or \+1 \(\d{3}\) \d{3}-\d{4}, Mrs\. [A-Z]\w+ [A-Z]\w+", found[0].text)
 
 
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    monkeypatch.setitem(surrogates._SYLLABLES, "latin", "ba lo")
+    made = [("name", f"Name{a}{b}", None) for a in "abcdefghij" for b in "abcdefghij"]
+    found = surrogates.assign_surrogates(spark.createDataFrame(made, "kind string, canon string, gender string"), "key").collect()
+    assert len({r.surrogate for r in found}) == len({r.canon for r in found}) == 100
+
+
 def test_names_are_followed_through_a_text(spark):
     # People made up for the test.
     made = [
@@ -292,6 +317,34 @@ def test_urls_are_blocked_only_by_labels_of_their_own_template(spark):
     assert found["http://a.net/en/1"].blocked_share == url_templates.PRIOR_SHARE
 
 
+def smoothed(levels: list[tuple[int, int]]) -> float:
+    """The blocked share of a template from (blocked, labelled) of its host, its first segment and itself."""
+    share = url_templates.PRIOR_SHARE
+    for bad, n in levels:
+        own = (bad + 5 * share) / (n + 5)
+        if abs(own - share) > 2 * ((share * (1 - share) / n) ** 0.5 + 1 / (n + 1)):
+            share = own
+    return min(share, levels[-1][0] / levels[-1][1])
+
+
+def test_templates_of_poor_pages_are_blocked(spark):
+    def page(i: int, poor: bool) -> str:
+        text = "buy now" if poor else " ".join(words(i, 60))
+        return f"<html><script>var a = '{' '.join(words(i, 40))}';</script><STYLE>p {{}}</STYLE><p class='x'>{text}</p>"
+
+    made = [(f"http://a.org/tag/{i}", page(i, i % 10 > 0)) for i in range(40)]
+    made += [(f"http://a.org/news/{i}", page(i, i % 10 == 0)) for i in range(60)]
+    made += [("http://a.org/tag/900", None), ("http://a.org/news/900", None), ("http://a.org/other/1", None)]
+    made += [("http://a.org/news/901", f"<p>{'the same eight words over and over again ' * 9}</p>")]
+    pages = spark.createDataFrame(made, "url string, html string")
+    found = {r.url: r.url_check for r in url_templates.judge_urls(pages, [], html="html").collect()}
+    tag, news = found["http://a.org/tag/900"], found["http://a.org/news/900"]
+    assert (tag.verdict, news.verdict, found["http://a.org/other/1"].verdict) == ("block", "allow", "allow")
+    assert tag.blocked_share == pytest.approx(smoothed([(43, 101), (36, 40), (36, 40)]))
+    assert news.blocked_share == pytest.approx(smoothed([(43, 101), (7, 61), (7, 61)]))
+    assert url_templates.judge_urls(pages.limit(0), [], html="html").count() == 0
+
+
 def test_grades_on_held_out_texts(spark):
     marks = {0: "awful", 1: "fair", 2: "fine"}
     made = [(i, " ".join([*words(i, 30), *[marks[i % 3]] * 2]), i % 3) for i in range(2400)]
