@@ -83,20 +83,26 @@ def quarantine_rows(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """A digest of a whole row; equal for equal rows only, with NULL equal to NULL."""
+    cells = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    # Each cell follows its length, so that no other cells read the same.
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cells]), 256)
+
+
 def resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Ids with two or more rows in a benefit file, and whether those rows differ.
 
-    Rows are first reduced to distinct (id, whole row) — a shuffle keyed by
-    the whole row, so one id with very many rows is spread out — then counted
-    per id after a partial aggregate.
+    Rows are first reduced to distinct (id, digest of the row) — a shuffle
+    keyed by both, so one id with very many rows is spread out and no text is
+    exchanged — then counted per id after a partial aggregate.
     """
     parts = []
     for name, df in benefit_tables(spark, folder).items():
         bid = _ids(df)
-        whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
         per_row = (
             df.filter(bid.isNotNull())
-            .groupBy(bid.alias("bid_id"), whole.alias("_row"))
+            .groupBy(bid.alias("bid_id"), _row_digest(df).alias("_row"))
             .agg(F.count(F.lit(1)).alias("_k"))
         )
         parts.append(

@@ -181,13 +181,20 @@ def copay_by_plan_type(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("_b")
         .agg(F.min("_t").alias("plan_type_code"))
     )
-    typed = cells.join(types, cells["full_bid_id"] == types["_b"], "left")  # one type row per plan
+    # One row per plan and category before the join, so that cells without an id are one row there too.
+    per_plan = cells.groupBy("service_category", "full_bid_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("amount").alias("low"),
+        F.sum(F.col("amount").cast("double")).alias("total"),
+        F.max("amount").alias("high"),
+    )
+    typed = per_plan.join(types, per_plan["full_bid_id"] == types["_b"], "left")  # one type row per plan
     return typed.groupBy("service_category", "plan_type_code").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count_distinct("full_bid_id").alias("plans"),
-        F.min("amount").alias("min_amount"),
-        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
-        F.max("amount").alias("max_amount"),
+        F.sum("n").alias("cells"),
+        F.count("full_bid_id").alias("plans"),
+        F.min("low").alias("min_amount"),
+        (F.sum("total") / F.sum("n")).alias("avg_amount"),
+        F.max("high").alias("max_amount"),
     )
 
 

@@ -486,8 +486,10 @@ def resume_enrich(lake: Lake, dictionary: DataFrame) -> DataFrame:
 QUARANTINE_TABLE = "bid_id_quarantine"
 
 
-def load_with_quarantine(lake: Lake, positioned: dict[str, DataFrame], run_ts=None) -> DataFrame:
-    """Load tables (each with a ``line_no`` column) to bronze, malformed-id rows kept apart.
+def load_with_quarantine(
+    lake: Lake, tables: dict[str, DataFrame], positioned: dict[str, DataFrame], run_ts=None
+) -> DataFrame:
+    """Load tables to bronze, malformed-id rows kept apart; ``positioned``: the same tables with a ``line_no`` column.
 
     Each bronze table receives its rows with a well-formed bid_id; all other
     rows go, with table_name, line_no, bid_id, normalised id and reason, to
@@ -495,5 +497,5 @@ def load_with_quarantine(lake: Lake, positioned: dict[str, DataFrame], run_ts=No
     """
     run_ts = run_ts or _now()
     lake.overwrite("audit", QUARANTINE_TABLE, union_all([quarantine_rows(df, t) for t, df in positioned.items()]))
-    valid = {t: df.filter(~is_quarantined(df)).drop("line_no") for t, df in positioned.items()}
+    valid = {t: df.filter(~is_quarantined(df)) for t, df in tables.items()}
     return load_bronze(lake, valid, run_ts)

@@ -104,5 +104,6 @@ def bid_id_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     which is returned.
     """
     lake = new_lake(spark)
-    p.load_with_quarantine(lake, {t: read_table_with_positions(spark, folder, t) for t in LANDING_TABLES})
+    positioned = {t: read_table_with_positions(spark, folder, t) for t in LANDING_TABLES}
+    p.load_with_quarantine(lake, landing_tables(spark, folder), positioned)
     return lake.table("audit", p.QUARANTINE_TABLE)
