@@ -72,6 +72,17 @@ def test_vectors_have_unit_norm(spark):
     assert len(norms) == len(DOCS) and all(abs(row.n2 - 1) < 1e-9 for row in norms)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_weighed_without_an_exchange(spark):
+    docs = spark.createDataFrame([*DOCS, ("f", None)], "doc_id string, text string")
+    index, _ = r.vector_index(docs)
+    assert "Exchange" not in plan_of(index)
+    assert {row.doc_id for row in index.select("doc_id").distinct().collect()} == set("abcde")
+
+
 def test_top_k_keeps_the_best(spark):
     docs = spark.createDataFrame(DOCS, "doc_id string, text string")
     index, idf = r.vector_index(docs)
