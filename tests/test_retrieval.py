@@ -83,6 +83,13 @@ def test_terms_are_weighed_without_an_exchange(spark):
     assert {row.doc_id for row in index.select("doc_id").distinct().collect()} == set("abcde")
 
 
+def test_the_index_knows_texts_by_a_number(spark, small):
+    lake = new_lake(spark, "texts")
+    docs = retrieval.narrative_documents(spark, small)
+    assert retrieval.add_narratives(lake, docs) == lake.table("texts", "documents").select("number").distinct().count()
+    assert dict(lake.table("texts", "terms").dtypes) == {"bucket": "int", "number": "bigint", "weight": "double"}
+
+
 def test_top_k_keeps_the_best(spark):
     docs = spark.createDataFrame(DOCS, "doc_id string, text string")
     index, idf = r.vector_index(docs)
