@@ -90,6 +90,15 @@ def test_the_index_knows_texts_by_a_number(spark, small):
     assert dict(lake.table("texts", "terms").dtypes) == {"bucket": "int", "number": "bigint", "weight": "double"}
 
 
+def test_amounts_are_summarised_per_field_not_per_plan(spark, small):
+    lake = new_lake(spark, "texts")
+    retrieval.add_narratives(lake, retrieval.narrative_documents(spark, small).limit(20))
+    answers = retrieval.question_answers(spark, small, lake=lake)
+    sketches = [line for line in plan_of(answers).splitlines() if "percentile_approx" in line]
+    assert sketches and not any("full_bid_id" in line.split("functions=")[0] for line in sketches)
+    assert answers.filter("kind = 'structured'").count() > 0
+
+
 def test_top_k_keeps_the_best(spark):
     docs = spark.createDataFrame(DOCS, "doc_id string, text string")
     index, idf = r.vector_index(docs)
