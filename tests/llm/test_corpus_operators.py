@@ -240,6 +240,15 @@ def test_repeated_paragraphs(docs):
     assert {k for k, r in found.items() if r.kept} == {(0, 0), (1, 0), (24, 1), (20, 0), (31, 0)}
 
 
+def test_only_texts_with_candidates_are_read_again(spark, docs, monkeypatch):
+    texts = spark.range(1000).selectExpr("id", "'a text' AS text")
+    found = [r.id for r in paragraph_dedup._named_texts(texts, spark.createDataFrame([(7,), (900,)], "id long")).collect()]
+    assert {7, 900} <= set(found) and len(found) < 10
+    whole = {tuple(r) for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    monkeypatch.setattr(paragraph_dedup, "FILTER_BITS", 64)  # so few that most texts pass
+    assert {tuple(r) for r in paragraph_dedup.repeated_paragraphs(docs).collect()} == whole
+
+
 def test_short_paragraphs_repeat_too(spark):
     made = [(1, "Contents\n\na line of seven words in all"), (2, "a line of seven words in all\n \nother"), (3, "contents")]
     docs = spark.createDataFrame(made, "doc_id long, text string")
