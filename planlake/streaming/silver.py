@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from planlake.operators.enrich import enrich_table, enriched_columns, lookups
 from planlake.operators.silver import enriched_name
-from planlake.plans.lake import STORE, Lake
+from planlake.plans.lake import CODEC, STORE, Lake
 
 
 def _stored(table: str) -> str:
@@ -28,6 +28,7 @@ def start_enrich_stream(lake: Lake, source: str, schema, table: str, lk, checkpo
     enriched = enrich_table(rows, table, lk, cfg.prefix, cfg.use_placeholder, cfg.placeholder).select(*enriched_columns(cfg.prefix))
     return (
         enriched.writeStream.option("checkpointLocation", checkpoint)
+        .option("compression", CODEC)
         .trigger(availableNow=True)
         .toTable(lake.name(STORE, _stored(table)), format="parquet")
     )

@@ -28,6 +28,17 @@ def test_readers_never_miss_a_table_that_is_replaced(spark):
     assert len([t for t in lake.tables("store") if t.startswith("silver_t__")]) == 2
 
 
+def test_tables_are_stored_in_little_space(spark):
+    lake = new_lake(spark, "codec")
+    lake.overwrite("silver", "t", spark.range(3).toDF("a"))
+    lake.append("silver", "t", spark.range(3).toDF("a"))
+    lake.append("gold", "plan_master", spark.createDataFrame([("H1", "x")], "contract_id string, source_table string"))
+    lake.replace_part("gold", "u", spark.range(3).toDF("a"), "part", "x")
+    lake.replace_part("gold", "u", spark.range(4).toDF("a"), "part", "x")
+    files = [f for t in (("silver", "t"), ("gold", "plan_master"), ("gold", "u")) for f in lake.table(*t).inputFiles()]
+    assert len(files) > 3 and all(".zstd." in f for f in files)
+
+
 def test_appended_columns_leave_old_files_as_they_are(spark):
     lake = new_lake(spark, "append")
     lake.overwrite("gold", "t", spark.createDataFrame([(1, "x")], "a int, part string"), partition_by=["part"])
