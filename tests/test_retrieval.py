@@ -65,6 +65,19 @@ def test_the_index_grows_and_answers_about_one_plan(spark):
     assert found == {0: {"a", "b", "d", "e"}, 1: {"a", "b"}, 2: {"a"}}
 
 
+def test_a_repeated_text_is_one_document_and_scores_are_cosines(spark):
+    lake = new_lake(spark, "texts")
+    rows = [(d, None, None, None, None, "t", "c", text) for d, text in DOCS]
+    docs = spark.createDataFrame(rows, "doc_id string, " + ", ".join(f"{c} string" for c in retrieval.DOC_COLUMNS))
+    assert retrieval.add_narratives(lake, docs.union(docs.filter("doc_id < 'c'"))) == len(DOCS)
+    expected = brute_force(DOCS, QUERY)
+    found = {row.doc_id: row.score for row in retrieval.search_narratives(lake, [QUERY]).collect()}
+    assert found.keys() == expected.keys() and all(abs(found[d] - s) < 1e-9 for d, s in expected.items())
+    # A word's weight is stored undivided: it differs only with the times that a text has the word.
+    per_word = lake.table("texts", "terms").groupBy("bucket").agg(F.count_distinct("weight").alias("n")).groupBy("n").count()
+    assert {row.n: row["count"] for row in per_word.collect()}.get(2) == 1  # 'routine', twice in one text
+
+
 def test_vectors_have_unit_norm(spark):
     docs = spark.createDataFrame(DOCS, "doc_id string, text string")
     index, _ = r.vector_index(docs)
