@@ -206,6 +206,19 @@ def test_unusual_characters_are_tokenized_as_by_the_tokenizer(spark):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_go_to_the_model_alone(monkeypatch):
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    text = "Rare wörds, l'été's (don't) 42nd\xa0x—y\n ''s " + "ab1," * 40
+    expected = tokens.Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    tokens.word_cached_encoder.cache_clear()
+    monkeypatch.setattr(tokens, "_ids", None)  # the slow way, for whole texts
+    for _ in range(2):
+        assert np.frombuffer(tokens.word_cached_encoder(definition)(text), "<u4").tolist() == expected
+
+
 @pytest.mark.parametrize("sorted_together", [suffix_dedup.SORTED_TOGETHER, 2, 1])
 def test_repeated_passages_equal_repeated_windows(docs, rows, monkeypatch, sorted_together):
     monkeypatch.setattr(suffix_dedup, "SORTED_TOGETHER", sorted_together)
